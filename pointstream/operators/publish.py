@@ -66,7 +66,10 @@ def escape_tag(value: Column) -> Column:
 
 
 def line_protocol(points: DataFrame) -> DataFrame:
-    """One line-protocol line per point: measurement and tags, present fields, time in ns."""
+    """One line-protocol line per point: measurement and tags, present fields, time in ns.
+
+    A point without any field has no valid line and is left out.
+    """
     fields = []
     for f in FIELDS:
         text = F.concat(F.col(f).cast("string"), F.lit("i")) if f == "motion" else F.col(f).cast("string")
@@ -79,4 +82,5 @@ def line_protocol(points: DataFrame) -> DataFrame:
         escape_tag(F.col("location")),
     )
     nanos = (F.unix_micros("time").cast("decimal(38,0)") * F.lit(1000)).cast("string")
-    return points.select(F.concat_ws(" ", head, F.concat_ws(",", *fields), nanos).alias("line"))
+    present = F.coalesce(*[F.col(f).cast("double") for f in FIELDS]).isNotNull()
+    return points.where(present).select(F.concat_ws(" ", head, F.concat_ws(",", *fields), nanos).alias("line"))
