@@ -29,18 +29,20 @@ def decode_utf8(binary: Column) -> Column:
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD) -> Column:
     """Parse one payload into a struct; NULL when the text is not valid UTF-8.
 
-    A payload time given as a JSON number is read as epoch seconds. Spark's
-    reader handles whole numbers itself; a fractional number is picked up by
-    a second, narrow parse that only runs for rows whose time is still NULL.
+    Keep the result in its own column and read fields from it: the parse
+    then runs once per row however many fields are read.
     """
-    parsed = F.from_json(text, schema, JSON_OPTIONS)
-    if "timestamp" in schema.fieldNames():
-        seconds = F.from_json(text, _NUMERIC_TIME, JSON_OPTIONS).getField("timestamp")
-        numeric_time = F.when(
-            F.abs(seconds) < F.lit(1e11), F.timestamp_micros(F.round(seconds * 1e6).cast("long"))
-        )
-        parsed = parsed.withField("timestamp", F.coalesce(parsed.getField("timestamp"), numeric_time))
-    return F.when(F.is_valid_utf8(text), parsed)
+    return F.from_json(F.when(F.is_valid_utf8(text), text), schema, JSON_OPTIONS)
+
+
+def numeric_epoch_time(text: Column) -> Column:
+    """A payload time given as a fractional JSON number, read as epoch seconds.
+
+    Spark's reader already takes a whole number as epoch seconds; this
+    narrow second parse is only meant for rows whose time is still NULL.
+    """
+    seconds = F.from_json(text, _NUMERIC_TIME, JSON_OPTIONS).getField("timestamp")
+    return F.when(F.abs(seconds) < F.lit(1e11), F.timestamp_micros(F.round(seconds * 1e6).cast("long")))
 
 
 def is_json_object(text: Column) -> Column:

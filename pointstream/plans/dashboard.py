@@ -99,26 +99,32 @@ def trend_all_sensors(spark, tables, start=P.REPORT_START, end=P.REPORT_END, eve
 def dashboard_refresh(spark, tables, start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):
     """All seven panels in one job, from one scan and one merge of the range.
 
-    Status rows carry the panel name of their status query; trend rows carry
-    their series alias as metric and no band or label.
+    Every panel is cut from the same long series of all nine fields, so the
+    scan, merge and bucket means are planned once and their exchange is
+    reused by each panel. Status rows carry the panel name of their status
+    query; trend rows carry their series alias as metric and no band or label.
     """
     points = _points(spark, tables, points_path)
     fields = list(dict.fromkeys([*STATUS_METRICS, *ALL_SENSOR_ALIASES]))
     merged = S.monitored_points(points, start, end, fields)
     wide = S.fill_grid(S.bucket_means(merged, fields, every), start, end, every)
-    parts = []
-    status_long = S.to_long(wide, {m: m for m in STATUS_METRICS})
-    status = status_of(status_long).withColumn("panel", F.concat(F.lit("status_"), F.col("metric")))
-    parts.append(status.select("panel", "metric", "bucket", "value", "band", "label"))
+    series = S.to_long(wide, {f: f for f in fields})
+    status = status_of(series.where(F.col("metric").isin(list(STATUS_METRICS))))
+    parts = [
+        status.select(
+            F.concat(F.lit("status_"), F.col("metric")).alias("panel"), "metric", "bucket", "value", "band", "label"
+        )
+    ]
     for panel, aliases in (
         ("trend_temperature_humidity", TEMPERATURE_HUMIDITY_ALIASES),
         ("trend_all_sensors", ALL_SENSOR_ALIASES),
     ):
-        trend = S.to_long(wide, aliases)
+        alias = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])[F.col("metric")]
+        trend = series.where(F.col("metric").isin(list(aliases)))
         parts.append(
             trend.select(
                 F.lit(panel).alias("panel"),
-                "metric",
+                alias.alias("metric"),
                 "bucket",
                 "value",
                 F.lit(None).cast("string").alias("band"),

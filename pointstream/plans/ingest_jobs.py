@@ -22,7 +22,7 @@ from pointstream.operators.status import status_of
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TOPIC, POINT_COLUMNS, SERIES_KEY
 from pointstream.session import configure_job, run_dir
-from pointstream.sources.log import read_messages, read_mqtt_landing
+from pointstream.sources.log import read_messages, read_mqtt_landing, spread
 from pointstream.sources.store import read_points, write_points
 from pointstream.functions.time import duration_micros, ts_lit, utc_date
 
@@ -31,12 +31,12 @@ READING_COLUMNS = ("device_id", "timestamp", *FIELDS, "location")
 
 def _log(spark: SparkSession, tables: str, topic: str | None = INGEST_TOPIC) -> DataFrame:
     configure_job(spark)
-    return read_messages(spark, P.table(tables, "sensor_messages"), topic=topic)
+    return spread(read_messages(spark, P.table(tables, "sensor_messages"), topic=topic))
 
 
 def _mqtt(spark: SparkSession, tables: str) -> DataFrame:
     configure_job(spark)
-    return read_mqtt_landing(spark, P.table(tables, "mqtt_messages"))
+    return spread(read_mqtt_landing(spark, P.table(tables, "mqtt_messages")))
 
 
 def _store_and_read(spark: SparkSession, points: DataFrame, name: str, path: str | None = None) -> DataFrame:

@@ -77,3 +77,17 @@ def read_mqtt_landing(spark: SparkSession, path: str, streaming: bool = False) -
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """Typed readings waiting to be published."""
     return spark.read.schema(READING).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan that yields fewer partitions than the session has cores.
+
+    Parsing JSON is the costly part of ingest; a landed log that arrives as
+    one large file (one row group) would otherwise be parsed by one task.
+    A log of many files already has more partitions than cores and is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
