@@ -133,6 +133,18 @@ def test_prune_null_fields_keeps_present_fields(spark):
 
 
 def test_ingest_has_no_shuffle_and_no_python(spark, data_dir):
-    plan = ingest_jobs.to_points(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    from pointstream.sources.log import read_messages
+
+    log = read_messages(spark, f"{data_dir}/odd/sensor_messages.parquet")
+    plan = I.ingest(log)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spread_leaves_wide_scans_alone(spark, data_dir):
+    from pointstream.sources.log import read_messages, spread
+
+    log = read_messages(spark, f"{data_dir}/odd/sensor_messages.parquet")
+    wide = log.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    assert spread(log.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
