@@ -3,7 +3,8 @@
 The store holds one point per series and time. Each micro-batch:
 
 1. lands its points, with arrival time and partition, in
-   ``ingested/batch_id=<n>`` (overwrite: a replay rewrites its own folder);
+   ``ingested/batch_id=<n>/date=<d>`` (overwrite: a replay rewrites its own
+   folder; the date folders let the next step read only touched dates);
 2. recomputes the store's partitions for the dates the batch touched, from
    the compacted history of those dates and every landed point of those
    dates, and overwrites exactly those partitions.
@@ -43,6 +44,7 @@ def start_store(spark: SparkSession, history: DataFrame, root: str) -> None:
 def _merge_dates(spark: SparkSession, root: str, dates: list) -> None:
     base = read_points(spark, f"{root}/base").where(F.col("date").isin(dates))
     landed = spark.read.schema(_LANDED).parquet(f"{root}/ingested").where(F.col("date").isin(dates))
+    landed = landed.select(*_LANDED.fieldNames())
     merged = upsert_merge(base, landed)
     (
         merged.select(*POINT_COLUMNS)
@@ -56,8 +58,8 @@ def _merge_dates(spark: SparkSession, root: str, dates: list) -> None:
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Lands one micro-batch of points and re-merges the dates it touched."""
     landed_path = f"{root}/ingested/batch_id={batch_id}"
-    batch.select(*_LANDED.fieldNames()).write.mode("overwrite").parquet(landed_path)
-    landed = spark.read.schema(_LANDED).parquet(landed_path)
+    batch.select(*_LANDED.fieldNames()).write.mode("overwrite").partitionBy("date").parquet(landed_path)
+    landed = spark.read.schema(_LANDED).option("basePath", landed_path).parquet(landed_path)
     dates = [r["date"] for r in landed.select("date").distinct().collect()]
     if dates:
         _merge_dates(spark, root, dates)
