@@ -61,3 +61,18 @@ def label_expr(value: Column, mapping=None) -> Column:
         cond = value == F.lit(float(key))
         expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
     return expr.otherwise(F.lit(None).cast("string"))
+
+
+# Documented operating range of each sensor field (low, high), both ends inclusive:
+# temperature 18-30 C, humidity 40-70 %, pressure 980-1050 hPa, air quality 20-150 ppm,
+# light 100-1000 lux, sound level 30-80 dB, CO2 350-800 ppm, battery level 10-100 %.
+DOCUMENTED_RANGES: dict[str, tuple[float, float]] = {
+    "temperature": (18, 30),
+    "humidity": (40, 70),
+    "pressure": (980, 1050),
+    "air_quality": (20, 150),
+    "light": (100, 1000),
+    "sound_level": (30, 80),
+    "co2": (350, 800),
+    "battery_level": (10, 100),
+}

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointstream.functions.bands import STATUS_METRICS, STATUS_STEPS, band_expr
-from pointstream.functions.time import bucket_start, duration_micros, epoch_micros, grid_bounds, ts_lit
+from pointstream.functions.bands import DOCUMENTED_RANGES, STATUS_METRICS, STATUS_STEPS, band_expr
+from pointstream.functions.time import bucket_start, duration_micros, epoch_micros, grid_bounds, ts_lit, utc_date
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points
 from pointstream.plans import params as P
-from pointstream.schema import MEASUREMENT
+from pointstream.schema import FIELDS, MEASUREMENT
 from pointstream.session import configure_job
 from pointstream.sources.store import read_points
 
@@ -175,3 +175,67 @@ def threshold_alerts(spark, tables, start=P.HISTORY_START, end=P.HISTORY_END, ev
     return changes.where(F.col("previous_band").isNotNull() & (F.col("band") != F.col("previous_band"))).select(
         "metric", "bucket", "value", "band", "previous_band"
     )
+
+
+def _field_stats(fields):
+    """Array of per-field stat structs, to be inlined into one row per field."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("metric"),
+                F.col(f"{f}__n").alias("n"),
+                F.col(f"{f}__mean").alias("mean"),
+                F.col(f"{f}__min").alias("min"),
+                F.col(f"{f}__max").alias("max"),
+            )
+            for f in fields
+        ]
+    )
+
+
+def device_hourly_rollup(spark, tables, every=P.HOURLY, points_path=None):
+    """Per device, hour and field: count, mean, minimum and maximum of merged values.
+
+    A downsampled table for long-range views: one aggregate over the merged
+    store (map-side partial), then one row per field with values.
+    """
+    points = _measurement(_points(spark, tables, points_path))
+    merged = compact_points(points.drop("processed_time", "date"))
+    width = duration_micros(every)
+    aggs = []
+    for f in FIELDS:
+        value = F.col(f).cast("double")
+        aggs += [F.count(value).alias(f"{f}__n"), F.avg(value).alias(f"{f}__mean"),
+                 F.min(value).alias(f"{f}__min"), F.max(value).alias(f"{f}__max")]
+    wide = merged.groupBy("device_id", bucket_start("time", width).alias("bucket")).agg(*aggs)
+    long = wide.select("device_id", "bucket", F.inline(_field_stats(FIELDS)))
+    return long.where(F.col("n") > 0)
+
+
+def out_of_range_readings(spark, tables, points_path=None):
+    """Per UTC day and field: merged readings, and how many fall below or above the documented range.
+
+    A data-quality report only; out-of-range readings are real and stay in the store.
+    """
+    points = _measurement(_points(spark, tables, points_path))
+    merged = compact_points(points.drop("processed_time", "date"), list(DOCUMENTED_RANGES))
+    aggs = []
+    for f, (low, high) in DOCUMENTED_RANGES.items():
+        aggs += [
+            F.count(f).alias(f"{f}__n"),
+            F.count_if(F.col(f) < F.lit(float(low))).alias(f"{f}__below"),
+            F.count_if(F.col(f) > F.lit(float(high))).alias(f"{f}__above"),
+        ]
+    daily = merged.groupBy(utc_date("time").alias("date")).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("metric"),
+                F.col(f"{f}__n").alias("readings"),
+                F.col(f"{f}__below").alias("below"),
+                F.col(f"{f}__above").alias("above"),
+            )
+            for f in DOCUMENTED_RANGES
+        ]
+    )
+    return daily.select("date", F.inline(rows)).where(F.col("readings") > 0)

@@ -86,3 +86,30 @@ THRESHOLD_ALERTS_SQL = f"""WITH series AS (
 )
 SELECT metric, bucket, value, band, previous_band
 FROM changes WHERE previous_band IS NOT NULL AND band <> previous_band"""
+
+
+def _rollup_block(f: str) -> str:
+    return (f"SELECT device_id, make_timestamp(epoch_us(time) // 3600000000 * 3600000000) AS bucket, '{f}' AS metric, "
+            f"count({f}) AS n, avg({f}) AS mean, min({f}) AS min, max({f}) AS max FROM merged GROUP BY 1, 2 "
+            f"HAVING count({f}) > 0")
+
+
+_ALL_FIELDS = ("temperature", "humidity", "pressure", "air_quality", "light", "sound_level", "co2", "motion",
+               "battery_level")
+
+DEVICE_HOURLY_ROLLUP_SQL = f"""WITH {merged_points_cte(list(_ALL_FIELDS), None)}
+{chr(10).join(('UNION ALL ' if i else '') + _rollup_block(f) for i, f in enumerate(_ALL_FIELDS))}"""
+
+# Documented sensor ranges, low and high inclusive.
+_RANGES = {
+    "temperature": (18, 30), "humidity": (40, 70), "pressure": (980, 1050), "air_quality": (20, 150),
+    "light": (100, 1000), "sound_level": (30, 80), "co2": (350, 800), "battery_level": (10, 100),
+}
+
+OUT_OF_RANGE_READINGS_SQL = f"""WITH {merged_points_cte(list(_RANGES), None)}
+{chr(10).join(
+    ('UNION ALL ' if i else '')
+    + f"SELECT CAST(make_timestamp(epoch_us(time) // 86400000000 * 86400000000) AS DATE) AS date, '{f}' AS metric, "
+      f"count({f}) AS readings, count(*) FILTER (WHERE {f} < {lo}) AS below, "
+      f"count(*) FILTER (WHERE {f} > {hi}) AS above FROM merged GROUP BY 1 HAVING count({f}) > 0"
+    for i, (f, (lo, hi)) in enumerate(_RANGES.items()))}"""

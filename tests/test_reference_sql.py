@@ -38,6 +38,8 @@ CASES = {
     "device_status": (fleet.device_status, fleet_sql.DEVICE_STATUS_SQL),
     "location_status": (fleet.location_status, fleet_sql.LOCATION_STATUS_SQL),
     "threshold_alerts": (fleet.threshold_alerts, fleet_sql.THRESHOLD_ALERTS_SQL),
+    "device_hourly_rollup": (fleet.device_hourly_rollup, fleet_sql.DEVICE_HOURLY_ROLLUP_SQL),
+    "out_of_range_readings": (fleet.out_of_range_readings, fleet_sql.OUT_OF_RANGE_READINGS_SQL),
     "read_messages": (ingest_jobs.read_messages_job, ingest_sql.READ_MESSAGES_SQL),
     "decode_envelope": (ingest_jobs.decode_envelope, ingest_sql.DECODE_ENVELOPE_SQL),
     "replayed_records": (ingest_jobs.replayed_records, ingest_sql.REPLAYED_RECORDS_SQL),
