@@ -115,3 +115,36 @@ def test_tap_shows_every_record_untruncated(spark, log, scratch):
     assert shown.count() == log.count()
     longest = shown.select(F.max(F.length("value"))).first()[0]
     assert longest == log.select(F.max(F.length(F.col("value").cast("string")))).first()[0]
+
+
+def test_live_jobs_equal_batch_when_read_as_one_batch(spark, data_dir):
+    from pointstream.operators import series as S
+    from pointstream.plans import stream_jobs
+    from pointstream.functions.time import ts_lit
+
+    tables = f"{data_dir}/odd"
+    log = spark.read.schema(ENVELOPE).parquet(f"{tables}/sensor_messages.parquet")
+    points = I.envelope_to_points(log, carry=("arrival_time",))
+
+    means = stream_jobs.stream_bucket_mean(spark, tables)
+    wide = S.bucket_means(points, ["temperature", "co2"], "15 minutes")
+    want = S.to_long(wide, {"temperature": "temperature", "co2": "co2"}).where("value IS NOT NULL")
+    assert _rows(means, ["bucket", "metric", "value"]) == _rows(want, ["bucket", "metric", "value"])
+
+    start, end = "2025-11-17 00:07:00", "2025-11-19 00:07:00"
+    trend = stream_jobs.stream_trend_all_sensors(spark, tables, start=start, end=end)
+    in_range = points.where(F.col("time").between(ts_lit(start), ts_lit(end)))
+    from pointstream.functions.bands import ALL_SENSOR_ALIASES
+
+    filled = S.fill_grid(S.bucket_means(in_range, list(ALL_SENSOR_ALIASES), "15 minutes"), start, end, "15 minutes")
+    want = S.to_long(filled, ALL_SENSOR_ALIASES)
+    got_rows = [(b, m, None if v is None else round(v, 9)) for b, m, v in _rows(trend, ["bucket", "metric", "value"])]
+    want_rows = [(b, m, None if v is None else round(v, 9)) for b, m, v in _rows(want, ["bucket", "metric", "value"])]
+    assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr) and len(got_rows) == 1544
+
+    register = stream_jobs.stream_device_last_seen(spark, tables)
+    want = points.groupBy("device_id").agg(
+        F.max("time").alias("last_time"), F.max("arrival_time").alias("last_arrival"), F.count("*").alias("points")
+    )
+    cols = ["device_id", "last_time", "last_arrival", "points"]
+    assert _rows(register, cols) == _rows(want, cols)
