@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,11 +51,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/pointstream/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
