@@ -8,7 +8,7 @@ from pointstream.operators.publish import publish_keyed_json, publish_unkeyed_js
 from pointstream.plans import params as P
 from pointstream.schema import INGEST_TOPIC, MQTT_SENSOR_TOPIC
 from pointstream.session import configure_job, run_dir
-from pointstream.sources.log import read_mqtt_landing, read_readings
+from pointstream.sources.log import read_mqtt_landing, read_readings, write_messages
 
 
 def publish_readings(spark: SparkSession, tables: str, out: str | None = None):
@@ -16,7 +16,7 @@ def publish_readings(spark: SparkSession, tables: str, out: str | None = None):
     configure_job(spark)
     messages = publish_keyed_json(read_readings(spark, P.table(tables, "sensor_readings")), INGEST_TOPIC)
     path = out or run_dir(spark, "published")
-    messages.write.mode("errorifexists").parquet(path)
+    write_messages(messages, path)
     return spark.read.schema(messages.schema).parquet(path)
 
 

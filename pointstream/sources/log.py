@@ -91,3 +91,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def write_messages(messages: DataFrame, path: str | None = None, format: str = "parquet",
+                   options: dict | None = None, mode: str = "append") -> None:
+    """Writes envelope rows (``key``, ``value``, ``topic``) to a landing folder or a broker.
+
+    ``format="kafka"`` publishes through Spark's Kafka sink (``options`` carry
+    the bootstrap servers); each row's ``topic`` column names its topic.
+    """
+    writer = messages.write.options(**(options or {}))
+    if format == "kafka":
+        writer.format("kafka").save()
+    else:
+        writer.mode(mode).format(format).save(path)
