@@ -35,3 +35,37 @@ def status_of(series: DataFrame, labelled=("motion",), steps_by_metric=None) ->
         metric_band_expr(F.col("metric"), F.col("value"), steps_by_metric).alias("band"),
         label.alias("label"),
     )
+
+
+def latest_of_wide(wide: DataFrame, metrics) -> DataFrame:
+    """Per metric, the latest bucket with a non-null mean and that mean, from wide bucket means.
+
+    One global aggregate (a single row even when there are no buckets), so a
+    metric without data still gets its row, with NULL bucket and value.
+    """
+    aggs = []
+    for m in metrics:
+        present = F.when(F.col(m).isNotNull(), F.col("bucket"))
+        aggs += [F.max(present).alias(f"{m}__bucket"), F.max_by(F.col(m).cast("double"), present).alias(f"{m}__value")]
+    row = wide.agg(*aggs)
+    entries = F.array(
+        *[
+            F.struct(F.lit(m).alias("metric"), F.col(f"{m}__bucket").alias("bucket"), F.col(f"{m}__value").alias("value"))
+            for m in metrics
+        ]
+    )
+    return row.select(F.inline(entries))
+
+
+def status_of_wide(wide: DataFrame, metrics, labelled=("motion",), steps_by_metric=None) -> DataFrame:
+    """Status rows (metric, bucket, value, band, label) straight from wide bucket means."""
+    steps_by_metric = STATUS_STEPS if steps_by_metric is None else steps_by_metric
+    latest = latest_of_wide(wide, list(metrics))
+    label = F.when(F.col("metric").isin(list(labelled)), label_expr(F.col("value")))
+    return latest.select(
+        "metric",
+        "bucket",
+        "value",
+        metric_band_expr(F.col("metric"), F.col("value"), steps_by_metric).alias("band"),
+        label.alias("label"),
+    )

@@ -37,10 +37,15 @@ def _points(spark: SparkSession, tables: str, points_path: str | None) -> DataFr
 
 
 def status_board_of(points: DataFrame, start, end, every, metrics=STATUS_METRICS) -> DataFrame:
-    """Status rows of several metrics from one scan: metric, bucket, value, band, label."""
+    """Status rows of several metrics from one scan: metric, bucket, value, band, label.
+
+    The latest non-null bucket of a gap-filled series is the latest bucket
+    holding a mean, so no grid is needed: scan, merge, per-bucket means, then
+    one global aggregate.
+    """
     metrics = list(metrics)
-    filled = S.multi_series(points, {m: m for m in metrics}, start, end, every)
-    return status_of(filled).select("metric", "bucket", "value", "band", "label")
+    merged = S.monitored_points(points, start, end, metrics)
+    return ST.status_of_wide(S.bucket_means(merged, metrics, every), metrics)
 
 
 def _single_status(spark, tables, metric, start, end, every, points_path, with_label=False) -> DataFrame:

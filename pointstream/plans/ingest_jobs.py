@@ -18,7 +18,7 @@ from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points as compact_op
 from pointstream.operators.merge import merge_newest, merge_points as merge_op, upsert_merge
 from pointstream.operators.publish import relay_topic as relay_op
-from pointstream.operators.status import status_of
+from pointstream.operators.status import status_of_wide
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TOPIC, POINT_COLUMNS, SERIES_KEY
 from pointstream.session import configure_job, run_dir
@@ -178,8 +178,7 @@ def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_
     metrics = list(STATUS_METRICS)
     in_range = points.where(F.col("time").between(ts_lit(start), ts_lit(end)))
     merged = merge_op(in_range, fields=metrics)
-    wide = S.fill_grid(S.bucket_means(merged, metrics, every), start, end, every)
-    return status_of(S.to_long(wide, {m: m for m in metrics})).select("metric", "bucket", "value", "band", "label")
+    return status_of_wide(S.bucket_means(merged, metrics, every), metrics)
 
 
 def late_arrivals(spark, tables, lateness=P.LATENESS):

@@ -20,7 +20,7 @@ from pointstream.functions.bands import ALL_SENSOR_ALIASES, STATUS_METRICS
 from pointstream.functions.time import duration_micros, ts_lit
 from pointstream.operators import ingest as I
 from pointstream.operators import series as S
-from pointstream.operators.status import status_of
+from pointstream.operators.status import status_of_wide
 from pointstream.schema import INGEST_TOPIC
 from pointstream.session import configure_job
 from pointstream.sources.log import read_messages
@@ -82,8 +82,7 @@ def bucket_means_long(wide: DataFrame, aliases: dict) -> DataFrame:
 
 def live_status(wide: DataFrame, metrics=STATUS_METRICS) -> DataFrame:
     """Status rows from live means: latest bucket with a mean per metric, band and label."""
-    long = S.to_long(wide, {m: m for m in metrics})
-    return status_of(long).select("metric", "bucket", "value", "band", "label")
+    return status_of_wide(wide, list(metrics))
 
 
 def live_trend(wide: DataFrame, start, end, every, aliases=ALL_SENSOR_ALIASES) -> DataFrame:
