@@ -36,9 +36,10 @@ def _mqtt(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_mqtt_landing(spark, P.table(tables, "mqtt_messages")))
 
 
-def _store_and_read(spark: SparkSession, points: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def _store_and_read(spark: SparkSession, points: DataFrame, name: str, path: str | None = None,
+                    rebalance: bool = False) -> DataFrame:
     path = path or run_dir(spark, name)
-    write_points(points, path)
+    write_points(points, path, rebalance=rebalance)
     return read_points(spark, path)
 
 
@@ -161,7 +162,7 @@ def compact_points(spark, tables, out: str | None = None):
     """Compacts the append-only store into a new table, one point per series and time."""
     configure_job(spark)
     stored = read_points(spark, P.table(tables, "sensor_points"))
-    return _store_and_read(spark, compact_op(stored), "compacted", out)
+    return _store_and_read(spark, compact_op(stored), "compacted", out, rebalance=True)
 
 
 def upsert_points(spark, tables, out: str | None = None):
@@ -169,7 +170,7 @@ def upsert_points(spark, tables, out: str | None = None):
     configure_job(spark)
     stored = read_points(spark, P.table(tables, "sensor_points"))
     new = I.stamp_processing_time(I.envelope_to_points(_log(spark, tables), carry=("arrival_time", "partition")))
-    return _store_and_read(spark, upsert_merge(stored, new), "upserted", out)
+    return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, rebalance=True)
 
 
 def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_REPORT_END, every=P.REPORT_EVERY):

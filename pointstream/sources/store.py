@@ -37,13 +37,19 @@ def scan_measurement(points: DataFrame, measurement: str, fields=None) -> DataFr
     return points.where(F.col("measurement") == F.lit(measurement)).select(*cols)
 
 
-def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
-    """Writes points partitioned by measurement and date.
-
-    No shuffle: each task writes its own files per partition value, so a
-    day or device holding much of the data never lands in one task. An empty
-    input writes no data file.
+def write_points(points: DataFrame, path: str, mode: str = "append", rebalance: bool = False) -> None:
+    """Writes points partitioned by measurement and date. An empty input writes no data file.
+
+    Ingest writes straight from the scan (``rebalance=False``): each task
+    writes its own files per date, and a log landed in arrival order gives
+    each task few dates. Output of a merge is hash-partitioned on the series
+    key, so every task would hold every date; ``rebalance=True`` first
+    regroups rows by (measurement, date) with Spark's rebalance hint, which
+    adaptive execution splits into evenly sized pieces for large dates, so
+    the table gets a few files per date instead of one per task and date.
     """
+    if rebalance:
+        points = points.hint("rebalance", *PARTITION_COLUMNS)
     (
         points.select(*POINT_COLUMNS)
         .write.mode(mode)

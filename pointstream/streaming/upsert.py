@@ -37,7 +37,7 @@ _LANDED = T.StructType(
 def start_store(spark: SparkSession, history: DataFrame, root: str) -> None:
     """Writes the compacted history as the base and as the first version of the store."""
     base = compact_points(history)
-    write_points(base, f"{root}/base", mode="errorifexists")
+    write_points(base, f"{root}/base", mode="errorifexists", rebalance=True)
     write_points(read_points(spark, f"{root}/base"), f"{root}/store", mode="errorifexists")
 
 
@@ -45,7 +45,7 @@ def _merge_dates(spark: SparkSession, root: str, dates: list) -> None:
     base = read_points(spark, f"{root}/base").where(F.col("date").isin(dates))
     landed = spark.read.schema(_LANDED).parquet(f"{root}/ingested").where(F.col("date").isin(dates))
     landed = landed.select(*_LANDED.fieldNames())
-    merged = upsert_merge(base, landed)
+    merged = upsert_merge(base, landed).hint("rebalance", *PARTITION_COLUMNS)
     (
         merged.select(*POINT_COLUMNS)
         .write.mode("overwrite")
