@@ -73,3 +73,30 @@ def test_late_arrivals_threshold(spark, data_dir):
     rows = late.collect()
     assert rows and all((r.kind == "late") == (r.lag_seconds > 900) for r in rows)
     assert all(abs(r.lag_seconds) > 900 for r in rows)
+
+
+def _executed_plan(df) -> str:
+    """The final adaptive plan of an executed query (without the initial plan AQE also prints)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_one_scan_for_multi_series_and_dashboard(spark, data_dir):
+    from pointstream.plans import dashboard
+
+    tables = f"{data_dir}/sf0.01"
+    for job in (dashboard.trend_all_sensors, dashboard.dashboard_refresh):
+        plan = _executed_plan(job(spark, tables))
+        assert plan.count("FileScan parquet") == 1, job.__name__
+
+
+def test_no_python_evaluation_in_batch_jobs(spark, data_dir):
+    from pointstream.plans import dashboard
+
+    tables = f"{data_dir}/sf0.01"
+    jobs = [dashboard.status_board, dashboard.trend_all_sensors, fleet.device_gaps, fleet.threshold_alerts,
+            fleet.device_hourly_rollup, ingest_jobs.messages_to_status, ingest_jobs.ingest_all_sources,
+            ingest_jobs.replayed_records, ingest_jobs.late_arrivals]
+    for job in jobs:
+        plan = _executed_plan(job(spark, tables))
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
