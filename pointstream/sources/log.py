@@ -16,9 +16,21 @@ from pyspark.sql import functions as F
 from pointstream.schema import ENVELOPE, INGEST_TOPIC, MQTT_LANDING, READING
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """Folder and file-name filter of a path that may name one Parquet file."""
-    if path.endswith(".parquet"):
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path names a single file (not a folder), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to stream from, and a file-name filter when the path names one file.
+
+    A file stream source reads folders; a single landed file is streamed as
+    its folder filtered to that file name.
+    """
+    if _is_file(spark, path):
         return posixpath.dirname(path), posixpath.basename(path)
     return path, None
 
@@ -49,7 +61,7 @@ def read_messages(
         df = reader.format("kafka").options(**options).load()
         return df.select(*ENVELOPE.fieldNames())
     if streaming:
-        folder, name = _split(path)
+        folder, name = _stream_location(spark, path)
         if name is not None:
             options.setdefault("pathGlobFilter", name)
         reader = spark.readStream.schema(ENVELOPE).options(**options)
@@ -67,7 +79,7 @@ def read_mqtt_landing(spark: SparkSession, path: str, streaming: bool = False) -
     """MQTT deliveries as landed, with the fixed landing schema."""
     if not streaming:
         return spark.read.schema(MQTT_LANDING).parquet(path)
-    folder, name = _split(path)
+    folder, name = _stream_location(spark, path)
     reader = spark.readStream.schema(MQTT_LANDING)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
