@@ -239,3 +239,24 @@ def out_of_range_readings(spark, tables, points_path=None):
         ]
     )
     return daily.select("date", F.inline(rows)).where(F.col("readings") > 0)
+
+
+def battery_drain(spark, tables, points_path=None):
+    """Per device: battery readings, their time span, and the least-squares drain rate in percent per hour.
+
+    A negative rate is a draining battery; with the latest level it tells
+    which devices need attention first. Pure aggregates over merged points
+    (``regr_slope`` is partial per task), so a busy device never lands whole
+    in one task.
+    """
+    points = _measurement(_points(spark, tables, points_path))
+    merged = compact_points(points.select("measurement", "time", "device_id", "location", "seq", "battery_level"),
+                            ["battery_level"])
+    present = merged.where(F.col("battery_level").isNotNull())
+    hours = F.unix_micros("time") / F.lit(3_600_000_000)
+    return present.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.regr_slope(F.col("battery_level"), hours).alias("percent_per_hour"),
+    )

@@ -113,3 +113,8 @@ OUT_OF_RANGE_READINGS_SQL = f"""WITH {merged_points_cte(list(_RANGES), None)}
       f"count({f}) AS readings, count(*) FILTER (WHERE {f} < {lo}) AS below, "
       f"count(*) FILTER (WHERE {f} > {hi}) AS above FROM merged GROUP BY 1 HAVING count({f}) > 0"
     for i, (f, (lo, hi)) in enumerate(_RANGES.items()))}"""
+
+BATTERY_DRAIN_SQL = f"""WITH {merged_points_cte(['battery_level'], None)}
+SELECT device_id, count(*) AS readings, min(time) AS first_time, max(time) AS last_time,
+       regr_slope(battery_level, epoch_us(time) / 3600000000.0) AS percent_per_hour
+FROM merged WHERE battery_level IS NOT NULL GROUP BY device_id"""

@@ -100,3 +100,22 @@ def test_no_python_evaluation_in_batch_jobs(spark, data_dir):
     for job in jobs:
         plan = _executed_plan(job(spark, tables))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_battery_drain_matches_reference_sql(spark, data_dir):
+    from compare import duck
+    from pointstream.plans import fleet_sql
+
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_dir}/{folder}"
+        got = {r.device_id: r for r in fleet.battery_drain(spark, tables).collect()}
+        want = {r[0]: r for r in duck(tables).sql(fleet_sql.BATTERY_DRAIN_SQL).fetchall()}
+        assert got.keys() == want.keys()
+        for device, row in got.items():
+            w = want[device]
+            assert row.readings == w[1]
+            assert row.first_time == w[2].replace(tzinfo=None) and row.last_time == w[3].replace(tzinfo=None)
+            if w[4] is None:
+                assert row.percent_per_hour is None
+            else:
+                assert math.isclose(row.percent_per_hour, w[4], rel_tol=1e-6, abs_tol=1e-9)
