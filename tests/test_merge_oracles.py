@@ -123,3 +123,10 @@ def test_messages_to_status(spark, odd):
         last = buckets[-1]
         s, n = sums[(m, last)]
         assert got[m][0] == last and got[m][1] == pytest.approx(s / n, rel=1e-12)
+
+
+def test_mqtt_relay_ingest(spark, odd, scratch):
+    want = collections.Counter(p for p, *_ in _mqtt_points(odd))
+    rows = ingest_jobs.mqtt_relay_ingest(spark, odd, out=f"{scratch}/mqtt").collect()
+    got = collections.Counter((r.time, r.device_id, r.location, *[r[f] for f in FIELDS], r.seq) for r in rows)
+    assert got == want

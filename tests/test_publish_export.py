@@ -113,3 +113,26 @@ def test_mqtt_points_use_landing_ids(spark, data_dir, scratch):
     stored = ingest_jobs.mqtt_relay_ingest(spark, f"{data_dir}/odd", out=f"{scratch}/mqtt")
     ids = spark.read.parquet(f"{data_dir}/odd/mqtt_messages.parquet").where("topic = 'iot/sensors'").select("msg_id")
     assert stored.join(ids, stored.seq == ids.msg_id, "left_anti").count() == 0
+
+
+def test_unkeyed_json_round_trip(spark, data_dir):
+    readings = read_readings(spark, f"{data_dir}/odd/sensor_readings.parquet").withColumn("_id", F.monotonically_increasing_id())
+    published = publish_unkeyed_json(readings).withColumn("_id", F.monotonically_increasing_id())
+    parsed = I.parse_json(published.select("_id", F.col("payload").alias("value")))
+    back = I.flatten_readings(parsed, carry=("_id",)).transform(I.coerce_fields)
+    pairs = readings.join(back.select([F.col(c).alias("b_" + c) for c in back.columns]), F.col("_id") == F.col("b__id"))
+    rows = pairs.collect()
+    assert len(rows) == readings.count()
+    for r in rows:
+        assert (r.b_device_id, r.b_location, r.b_timestamp) == (r.device_id, r.location, r.timestamp)
+        for f in FIELDS:
+            assert r["b_" + f] == (None if _absent(r[f]) else r[f])
+
+
+def test_one_processing_stamp_per_run(spark, data_dir):
+    import datetime as dt
+
+    before = dt.datetime.now()
+    stamps = ingest_jobs.stamp_processing_time(spark, f"{data_dir}/odd").select("processed_time").distinct().collect()
+    after = dt.datetime.now()
+    assert len(stamps) == 1 and before <= stamps[0].processed_time <= after
