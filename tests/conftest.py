@@ -3,12 +3,17 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+# Collected timestamps are converted to the process's local zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
