@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.functions.bands import STATUS_METRICS
+from pointstream.functions.time import duration_micros, ts_lit
 from pointstream.operators import ingest as I
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points as compact_op
@@ -24,7 +25,7 @@ from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TO
 from pointstream.session import configure_job, run_dir
 from pointstream.sources.log import read_messages, read_mqtt_landing, spread
 from pointstream.sources.store import read_points, write_points
-from pointstream.functions.time import duration_micros, ts_lit
+
 
 def _log(spark: SparkSession, tables: str, topic: str | None = INGEST_TOPIC) -> DataFrame:
     configure_job(spark)
@@ -174,7 +175,11 @@ def upsert_points(spark, tables, out: str | None = None):
 
 
 def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_REPORT_END, every=P.REPORT_EVERY):
-    """End to end: ingest, merge by arrival, bucket, fill, latest value and band of five metrics."""
+    """End to end: ingest, merge by arrival, bucket means, latest non-null mean and band of five metrics.
+
+    The range filter runs before the merge (a merge group never spans
+    times), so only points of the range are shuffled.
+    """
     points = I.envelope_to_points(_log(spark, tables), carry=("arrival_time", "partition"))
     metrics = list(STATUS_METRICS)
     in_range = points.where(F.col("time").between(ts_lit(start), ts_lit(end)))
