@@ -14,6 +14,7 @@ collects them from the progress events.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass, field
 
@@ -110,11 +111,19 @@ def start_quarantine(
 
 
 class BatchCounts(StreamingQueryListener):
-    """Collects the observed ingest counts of every micro-batch of the watched queries."""
+    """Collects the observed ingest counts of every micro-batch from progress events.
 
-    def __init__(self) -> None:
+    With ``path``, each batch's counts are also written as one small JSON
+    file named by batch id (overwritten if the batch is replayed), so the
+    counts table survives driver restarts and covers every run of the
+    checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, path: str | None = None) -> None:
         self.rows: dict[tuple[str, int], tuple[int, int, int]] = {}
         self.last_batch: dict[str, int] = {}
+        self._spark = spark
+        self._path = path
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -122,10 +131,13 @@ class BatchCounts(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         progress = event.progress
         run = str(progress.runId)
-        self.last_batch[run] = progress.batchId
         metrics = progress.observedMetrics.get(COUNTS_METRIC)
         if metrics is not None:
-            self.rows[(run, progress.batchId)] = (progress.batchId, metrics["rows_in"], metrics["points_out"])
+            row = (progress.batchId, metrics["rows_in"], metrics["points_out"])
+            self.rows[(run, progress.batchId)] = row
+            if self._path is not None:
+                self._persist(row)
+        self.last_batch[run] = progress.batchId
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -133,6 +145,18 @@ class BatchCounts(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         pass
 
+    def _persist(self, row: tuple[int, int, int]) -> None:
+        batch_id, rows_in, points_out = row
+        text = json.dumps({"batch_id": batch_id, "rows_in": rows_in, "points_out": points_out})
+        jvm = self._spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(f"{self._path}/batch-{batch_id:020d}.json")
+        fs = target.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(target, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def wait_for(self, query: StreamingQuery, timeout: float = 60.0) -> None:
         """Blocks until the listener has seen the query's last reported batch."""
         last = query.lastProgress
@@ -147,6 +171,13 @@ class BatchCounts(StreamingQueryListener):
         return sorted(v for (run, _), v in self.rows.items() if run == run_id)
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The persisted per-batch counts: batch_id, rows_in, points_out, outcome."""
+    schema = "batch_id bigint, rows_in bigint, points_out bigint"
+    df = spark.read.schema(schema).json(path)
+    return df.withColumn("outcome", I.outcome_expr(F.col("rows_in"), F.col("points_out")))
+
+
 @dataclass
 class IngestRun:
     """Result of running the ingest to the end of the available messages."""
@@ -164,13 +195,15 @@ def run_ingest_available(
     quarantine: str | None = None,
     topic: str = INGEST_TOPIC,
     max_files_per_trigger: int | None = None,
+    counts: str | None = None,
 ) -> IngestRun:
     """Runs the ingest (and quarantine) over every message available now, then stops.
 
     A second call on the same checkpoint processes only messages that
-    arrived since: nothing is lost and nothing is written twice.
+    arrived since: nothing is lost and nothing is written twice. With
+    ``counts``, per-batch counts are persisted there as well.
     """
-    listener = BatchCounts()
+    listener = BatchCounts(spark, counts)
     spark.streams.addListener(listener)
     try:
         query = start_ingest(spark, source, store, checkpoint, None, topic, max_files_per_trigger=max_files_per_trigger)
@@ -186,8 +219,3 @@ def run_ingest_available(
         spark.streams.removeListener(listener)
     return IngestRun(store, quarantine, counts)
 
-
-def counts_frame(spark: SparkSession, counts) -> DataFrame:
-    """Per-batch counts as a table: batch_id, rows_in, points_out, outcome."""
-    df = spark.createDataFrame(list(counts), "batch_id bigint, rows_in bigint, points_out bigint")
-    return df.withColumn("outcome", I.outcome_expr(F.col("rows_in"), F.col("points_out")))

@@ -148,3 +148,18 @@ def test_live_jobs_equal_batch_when_read_as_one_batch(spark, data_dir):
     )
     cols = ["device_id", "last_time", "last_arrival", "points"]
     assert _rows(register, cols) == _rows(want, cols)
+
+
+def test_counts_persist_across_restarts(spark, log, scratch):
+    from pointstream.streaming.ingest import read_counts
+
+    source, root = f"{scratch}/landing", f"{scratch}/run"
+    _land(log, source, 2)
+    run_ingest_available(spark, source, f"{root}/store", f"{root}/ckpt", max_files_per_trigger=1, counts=f"{root}/counts")
+    _land(log.limit(50), source, 1)
+    run_ingest_available(spark, source, f"{root}/store", f"{root}/ckpt", max_files_per_trigger=1, counts=f"{root}/counts")
+    counts = read_counts(spark, f"{root}/counts").orderBy("batch_id").collect()
+    assert [c.batch_id for c in counts] == list(range(len(counts))) and len(counts) == 3
+    total = I.ingest_counts(log.unionByName(log.limit(50))).collect()[0]
+    assert sum(c.rows_in for c in counts) == total.rows_in
+    assert all(c.outcome == "points written" for c in counts)
