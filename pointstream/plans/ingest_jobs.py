@@ -23,7 +23,7 @@ from pointstream.operators.status import status_of_wide
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TOPIC, POINT_COLUMNS, SERIES_KEY
 from pointstream.session import configure_job, run_dir
-from pointstream.sources.log import read_messages, read_mqtt_landing, spread
+from pointstream.sources.log import is_small_scan, read_messages, read_mqtt_landing, spread
 from pointstream.sources.store import read_points, write_points
 
 
@@ -108,10 +108,16 @@ def batch_ingest(spark, tables, out: str | None = None):
     """Backfill: every landed ingest-topic message becomes a stored point.
 
     Repeated messages give repeated points (the store is append-only; merging
-    happens on read). Returns the written table.
+    happens on read). Returns the written table. A large log is written
+    straight from the scan; a log small enough to arrive in fewer splits than
+    cores is spread for parsing and regrouped by date for writing, so it
+    lands as a few files per date.
     """
-    points = I.ingest(_log(spark, tables))
-    return _store_and_read(spark, points, "batch_ingest", out)
+    configure_job(spark)
+    raw = read_messages(spark, P.table(tables, "sensor_messages"))
+    small = is_small_scan(raw)
+    points = I.ingest(spread(raw))
+    return _store_and_read(spark, points, "batch_ingest", out, rebalance=small)
 
 
 def ingest_counts(spark, tables):
@@ -135,8 +141,11 @@ def mqtt_points(mqtt: DataFrame, carry=()) -> DataFrame:
 
 def mqtt_relay_ingest(spark, tables, out: str | None = None):
     """Relays the MQTT sensor topic onto the ingest topic and stores its points."""
-    points = I.stamp_processing_time(mqtt_points(_mqtt(spark, tables))).select(*POINT_COLUMNS)
-    return _store_and_read(spark, points, "mqtt_ingest", out)
+    configure_job(spark)
+    raw = read_mqtt_landing(spark, P.table(tables, "mqtt_messages"))
+    small = is_small_scan(raw)
+    points = I.stamp_processing_time(mqtt_points(spread(raw))).select(*POINT_COLUMNS)
+    return _store_and_read(spark, points, "mqtt_ingest", out, rebalance=small)
 
 
 def ingest_all_sources(spark, tables):

@@ -91,6 +91,11 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(READING).parquet(path)
 
 
+def is_small_scan(df: DataFrame) -> bool:
+    """True when a batch scan yields fewer partitions than the session has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch scan that yields fewer partitions than the session has cores.
 
@@ -99,9 +104,8 @@ def spread(df: DataFrame) -> DataFrame:
     A log of many files already has more partitions than cores and is left
     as it is, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if is_small_scan(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
