@@ -26,13 +26,28 @@ def decode_utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
+# Characters JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def object_shaped(text: Column) -> Column:
+    """True when the text, without surrounding JSON whitespace, starts with '{' and ends with '}'.
+
+    Spark's reader stops after the first complete value, so this rejects an
+    object followed by other text, which is not one JSON object.
+    """
+    bare = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return bare.startswith("{") & bare.endswith("}")
+
+
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD) -> Column:
-    """Parse one payload into a struct; NULL when the text is not valid UTF-8.
+    """Parse one payload into a struct; NULL unless it is UTF-8 text shaped as one object.
 
     Keep the result in its own column and read fields from it: the parse
     then runs once per row however many fields are read.
     """
-    return F.from_json(F.when(F.is_valid_utf8(text), text), schema, JSON_OPTIONS)
+    readable = F.is_valid_utf8(text) & object_shaped(text)
+    return F.from_json(F.when(readable, text), schema, JSON_OPTIONS)
 
 
 def numeric_epoch_time(text: Column) -> Column:
@@ -47,10 +62,8 @@ def numeric_epoch_time(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one JSON object (NaN values allowed)."""
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.from_json(text, _ANY_OBJECT, JSON_OPTIONS).isNotNull(),
-        F.lit(False),
-    )
+    readable = F.is_valid_utf8(text) & object_shaped(text)
+    return F.coalesce(readable & F.from_json(text, _ANY_OBJECT, JSON_OPTIONS).isNotNull(), F.lit(False))
 
 
 def finite_or_null(value: Column) -> Column:

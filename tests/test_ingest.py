@@ -44,6 +44,8 @@ EDGE_PAYLOADS = [
     b'{"device_id":null,"location":null,"light":0}',
     b'{"device_id":" Sensor-7 ","location":"","battery_level":12.5,"extra":"' + b"x" * 4000 + b'"}',
     b'\xff\xfe{"co2":1}',
+    b'{"co2":400} trailing',
+    b' \n{"co2":401}\t\r\n',
 ]
 
 
