@@ -50,6 +50,11 @@ def parse_payload(text: Column, schema: T.StructType = PAYLOAD) -> Column:
     return F.from_json(F.when(readable, text), schema, JSON_OPTIONS)
 
 
+# Epoch microseconds of 0001-01-01 00:00:00 and of 9999-12-31 23:59:59.999999 UTC.
+MIN_TIME_US = -62_135_596_800_000_000
+MAX_TIME_US = 253_402_300_799_999_999
+
+
 def numeric_epoch_time(text: Column) -> Column:
     """A payload time given as a fractional JSON number, read as epoch seconds.
 
@@ -57,7 +62,14 @@ def numeric_epoch_time(text: Column) -> Column:
     narrow second parse is only meant for rows whose time is still NULL.
     """
     seconds = F.from_json(text, _NUMERIC_TIME, JSON_OPTIONS).getField("timestamp")
-    return F.when(F.abs(seconds) < F.lit(1e11), F.timestamp_micros(F.round(seconds * 1e6).cast("long")))
+    in_range = F.abs(seconds) < F.lit(2.6e11)
+    return F.when(in_range, F.timestamp_micros(F.round(seconds * 1e6).cast("long")))
+
+
+def calendar_time(time: Column) -> Column:
+    """The time when it lies in years 1 to 9999, else NULL (treated as unparseable)."""
+    micros = F.unix_micros(time)
+    return F.when(micros.between(F.lit(MIN_TIME_US), F.lit(MAX_TIME_US)), time)
 
 
 def is_json_object(text: Column) -> Column:

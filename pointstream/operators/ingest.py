@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pointstream.functions.payload import decode_utf8, finite_or_null, is_json_object, numeric_epoch_time, parse_payload
+from pointstream.functions.payload import (
+    calendar_time,
+    decode_utf8,
+    finite_or_null,
+    is_json_object,
+    numeric_epoch_time,
+    parse_payload,
+)
 from pointstream.functions.time import utc_date
 from pointstream.schema import (
     DOUBLE_FIELDS,
@@ -61,11 +68,13 @@ def flatten_readings(df: DataFrame, carry=_CARRY) -> DataFrame:
     """Lifts the parsed payload to top-level reading columns; the record key is dropped.
 
     A payload time given as a fractional epoch number is read here from the
-    payload text, only for rows whose parsed time is NULL.
+    payload text, only for rows whose parsed time is NULL. A time outside
+    years 1 to 9999 counts as unparseable.
     """
     kept = [c for c in carry if c in df.columns]
     flat = df.select("data.*", *kept, *([] if "value" in kept else ["value"]))
-    flat = flat.withColumn("timestamp", F.coalesce(F.col("timestamp"), numeric_epoch_time(F.col("value"))))
+    stamp = F.coalesce(F.col("timestamp"), numeric_epoch_time(F.col("value")))
+    flat = flat.withColumn("timestamp", calendar_time(stamp))
     return flat if "value" in kept else flat.drop("value")
 
 

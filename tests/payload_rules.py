@@ -37,13 +37,17 @@ def field_value(doc: dict, name: str):
 
 
 def event_time(doc: dict, arrival: dt.datetime) -> dt.datetime:
+    """Payload time (ISO text or epoch seconds) within years 1 to 9999, else the arrival time."""
     v = doc.get("timestamp")
     if isinstance(v, bool) or v is None:
         return arrival
     if isinstance(v, (int, float)):
         if not math.isfinite(float(v)):
             return arrival
-        return EPOCH + dt.timedelta(microseconds=round(v * 1_000_000))
+        try:
+            return EPOCH + dt.timedelta(microseconds=round(v * 1_000_000))
+        except OverflowError:
+            return arrival
     if isinstance(v, str):
         try:
             t = dt.datetime.fromisoformat(v)
