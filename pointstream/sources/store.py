@@ -37,7 +37,8 @@ def scan_measurement(points: DataFrame, measurement: str, fields=None) -> DataFr
     return points.where(F.col("measurement") == F.lit(measurement)).select(*cols)
 
 
-def write_points(points: DataFrame, path: str, mode: str = "append", rebalance: bool = False) -> None:
+def write_points(points: DataFrame, path: str, mode: str = "append", rebalance: bool = False,
+                 checkpoint: str | None = None, trigger: str | None = None):
     """Writes points partitioned by measurement and date. An empty input writes no data file.
 
     Ingest writes straight from the scan (``rebalance=False``): each task
@@ -47,7 +48,24 @@ def write_points(points: DataFrame, path: str, mode: str = "append", rebalance:
     regroups rows by (measurement, date) with Spark's rebalance hint, which
     adaptive execution splits into evenly sized pieces for large dates, so
     the table gets a few files per date instead of one per task and date.
+
+    A streaming DataFrame is appended through the file sink, whose commit
+    log beside the data makes each micro-batch land exactly once; it needs a
+    ``checkpoint`` and returns the started query (``trigger`` None: process
+    what is available, then stop).
     """
+    if points.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming write needs a checkpoint location")
+        writer = (
+            points.select(*POINT_COLUMNS)
+            .writeStream.format("parquet")
+            .partitionBy(*PARTITION_COLUMNS)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+        )
+        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+        return writer.start(path)
     if rebalance:
         points = points.hint("rebalance", *PARTITION_COLUMNS)
     (
@@ -56,3 +74,4 @@ def write_points(points: DataFrame, path: str, mode: str = "append", rebalance:
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+    return None

@@ -50,29 +50,21 @@ def _trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
-def start_ingest(
-    spark: SparkSession,
-    source: str | None,
+def ingest_stream(
+    envelope: DataFrame,
     store: str,
     checkpoint: str,
     trigger: str | None = "10 seconds",
     topic: str = INGEST_TOPIC,
-    source_format: str = "parquet",
-    source_options: dict | None = None,
-    max_files_per_trigger: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Starts the append-only ingest of ``topic`` into ``store``; returns the running query.
+    """Starts the append-only ingest of a streaming envelope DataFrame into ``store``.
 
     ``trigger`` is a processing-time interval, or ``None`` to process what
-    is available and stop.
+    is available and stop. Any envelope stream works: the log itself, or a
+    relayed MQTT stream.
     """
-    configure_job(spark)
-    stream = read_messages(
-        spark, source, topic=None, format=source_format, options=source_options,
-        streaming=True, max_files_per_trigger=max_files_per_trigger,
-    )
-    points = observed_points(stream, topic)
+    points = observed_points(envelope, topic)
     writer = (
         points.writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
@@ -84,6 +76,27 @@ def start_ingest(
     return _trigger(writer, trigger).start(store)
 
 
+def start_ingest(
+    spark: SparkSession,
+    source: str | None,
+    store: str,
+    checkpoint: str,
+    trigger: str | None = "10 seconds",
+    topic: str = INGEST_TOPIC,
+    source_format: str = "parquet",
+    source_options: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Reads the log as a stream (landing folder or broker) and starts :func:`ingest_stream` on it."""
+    configure_job(spark)
+    stream = read_messages(
+        spark, source, topic=None, format=source_format, options=source_options,
+        streaming=True, max_files_per_trigger=max_files_per_trigger,
+    )
+    return ingest_stream(stream, store, checkpoint, trigger, topic, query_name)
+
+
 def start_quarantine(
     spark: SparkSession,
     source: str | None,

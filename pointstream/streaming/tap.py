@@ -27,9 +27,8 @@ def tap_rows(stream: DataFrame) -> DataFrame:
     )
 
 
-def tap_stream(
-    spark: SparkSession,
-    source: str,
+def tap(
+    stream: DataFrame,
     sink: str = "console",
     seconds: float = 120,
     trigger: str | None = "10 seconds",
@@ -37,15 +36,13 @@ def tap_stream(
     checkpoint: str | None = None,
     name: str = "tap",
 ) -> StreamingQuery:
-    """Runs the tap for at most ``seconds`` and stops it; returns the stopped query.
+    """Shows a streaming envelope DataFrame for at most ``seconds``, then stops; returns the query.
 
     ``sink`` is ``console``, ``memory`` (table ``name``) or ``files`` (Parquet
     under ``path``). With ``trigger=None`` the tap ends sooner if the
     landed records are all shown.
     """
-    configure_job(spark)
-    rows = tap_rows(read_messages(spark, source, topic=None, streaming=True))
-    writer = rows.writeStream.outputMode("append")
+    writer = tap_rows(stream).writeStream.outputMode("append")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if sink == "console":
@@ -62,3 +59,19 @@ def tap_stream(
     finally:
         query.stop()
     return query
+
+
+def tap_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str = "console",
+    seconds: float = 120,
+    trigger: str | None = "10 seconds",
+    path: str | None = None,
+    checkpoint: str | None = None,
+    name: str = "tap",
+) -> StreamingQuery:
+    """Taps the message log at ``source`` (every topic); see :func:`tap`."""
+    configure_job(spark)
+    stream = read_messages(spark, source, topic=None, streaming=True)
+    return tap(stream, sink, seconds, trigger, path, checkpoint, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -163,3 +164,28 @@ def test_counts_persist_across_restarts(spark, log, scratch):
     total = I.ingest_counts(log.unionByName(log.limit(50))).collect()[0]
     assert sum(c.rows_in for c in counts) == total.rows_in
     assert all(c.outcome == "points written" for c in counts)
+
+
+def test_relayed_mqtt_stream_feeds_the_ingest(spark, data_dir, scratch):
+    from pointstream.operators.publish import relay_topic
+    from pointstream.plans.ingest_jobs import mqtt_points
+    from pointstream.sources.log import read_mqtt_landing
+    from pointstream.streaming.ingest import ingest_stream
+
+    landing = f"{data_dir}/odd/mqtt_messages.parquet"
+    relayed = relay_topic(read_mqtt_landing(spark, landing, streaming=True))
+    query = ingest_stream(relayed, f"{scratch}/store", f"{scratch}/ckpt", trigger=None)
+    query.awaitTermination()
+    want = mqtt_points(read_mqtt_landing(spark, landing))
+    assert _rows(read_points(spark, f"{scratch}/store"), NO_STAMP) == _rows(want, NO_STAMP)
+
+
+def test_write_points_streams_through_the_file_sink(spark, data_dir, scratch):
+    from pointstream.sources.store import write_points
+
+    source = f"{scratch}/points_in"
+    read_points(spark, f"{data_dir}/odd/sensor_points.parquet").write.parquet(source)
+    stream = spark.readStream.schema(read_points(spark, source).schema).parquet(source)
+    write_points(stream, f"{scratch}/store", checkpoint=f"{scratch}/ckpt").awaitTermination()
+    stored = Counter(map(tuple, read_points(spark, f"{scratch}/store").collect()))
+    assert stored == Counter(map(tuple, read_points(spark, source).collect()))
