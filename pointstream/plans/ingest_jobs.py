@@ -22,7 +22,7 @@ from pointstream.operators.publish import relay_topic as relay_op
 from pointstream.operators.status import status_of_wide
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TOPIC, POINT_COLUMNS, SERIES_KEY
-from pointstream.session import configure_job, run_dir
+from pointstream.session import configure_job, run_dir, shuffle_partitions_for
 from pointstream.sources.log import is_small_scan, read_messages, read_mqtt_landing, spread
 from pointstream.sources.store import read_points, write_points
 
@@ -171,16 +171,19 @@ def merge_points(spark, tables):
 def compact_points(spark, tables, out: str | None = None):
     """Compacts the append-only store into a new table, one point per series and time."""
     configure_job(spark)
-    stored = read_points(spark, P.table(tables, "sensor_points"))
-    return _store_and_read(spark, compact_op(stored), "compacted", out, rebalance=True)
+    path = P.table(tables, "sensor_points")
+    with shuffle_partitions_for(spark, path):
+        return _store_and_read(spark, compact_op(read_points(spark, path)), "compacted", out, rebalance=True)
 
 
 def upsert_points(spark, tables, out: str | None = None):
     """Merges points ingested from the log into the stored history, written as a new table."""
     configure_job(spark)
-    stored = read_points(spark, P.table(tables, "sensor_points"))
+    points_path, log_path = P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")
+    stored = read_points(spark, points_path)
     new = I.stamp_processing_time(I.envelope_to_points(_log(spark, tables), carry=("arrival_time", "partition")))
-    return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, rebalance=True)
+    with shuffle_partitions_for(spark, points_path, log_path):
+        return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, rebalance=True)
 
 
 def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_REPORT_END, every=P.REPORT_EVERY):

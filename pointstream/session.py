@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import math
 import tempfile
 import uuid
 
@@ -51,3 +53,37 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/pointstream/{name}-{uuid.uuid4().hex[:12]}"
 
+
+# Input bytes per shuffle partition for jobs that shuffle a whole table.
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under the given paths, from one file-system summary per path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
+    return total
+
+
+@contextlib.contextmanager
+def shuffle_partitions_for(spark: SparkSession, *paths: str):
+    """Raises ``spark.sql.shuffle.partitions`` for a job that shuffles whole tables.
+
+    Adaptive execution merges small shuffle partitions but cannot split
+    large ones, so a job that shuffles a whole store starts from about one
+    partition per 128 MB of input; the setting is restored afterwards. Only
+    ever raises the session's value.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = math.ceil(input_bytes(spark, *paths) / BYTES_PER_SHUFFLE_PARTITION)
+    if wanted > int(before):
+        spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

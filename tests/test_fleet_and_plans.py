@@ -119,3 +119,21 @@ def test_battery_drain_matches_reference_sql(spark, data_dir):
                 assert row.percent_per_hour is None
             else:
                 assert math.isclose(row.percent_per_hour, w[4], rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_shuffle_partitions_sized_from_input_and_restored(spark, data_dir):
+    from pointstream.session import input_bytes, shuffle_partitions_for
+
+    path = f"{data_dir}/sf0.1/sensor_messages.parquet"
+    assert input_bytes(spark, path) > 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    import pointstream.session as session
+
+    saved = session.BYTES_PER_SHUFFLE_PARTITION
+    session.BYTES_PER_SHUFFLE_PARTITION = 1024
+    try:
+        with shuffle_partitions_for(spark, path):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) > int(before)
+    finally:
+        session.BYTES_PER_SHUFFLE_PARTITION = saved
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
