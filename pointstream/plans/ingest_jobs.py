@@ -214,15 +214,23 @@ def late_arrivals(spark, tables, lateness=P.LATENESS):
 def replayed_records(spark, tables):
     """Key/value pairs held more than once by the log, with copies and distinct offsets.
 
-    Copies collapse map-side in the first aggregation (per pair and offset),
-    so a pair repeated across a large share of the log never reaches one
-    task whole.
+    Records can be large, so duplicates are found on two 64-bit hashes of
+    key and value first: only the hashes and offsets are shuffled for the
+    whole log. The records of duplicated hash pairs are then regrouped by
+    their exact bytes (a hash collision cannot merge different records; a
+    pair that turns out single is dropped). Copies collapse map-side in both
+    aggregations, so a pair repeated across a large share of the log never
+    reaches one task whole, and the candidate set is small enough for
+    adaptive execution to broadcast it into the second scan.
     """
-    log = _log(spark, tables)
-    per_offset = log.groupBy("key", "value", "partition", "offset").agg(
+    log = _log(spark, tables).withColumns({"_hk": F.xxhash64("key"), "_hv": F.xxhash64("value")})
+    per_offset = log.groupBy("_hk", "_hv", "partition", "offset").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_offset.groupBy("_hk", "_hv").agg(F.sum("n").alias("copies")).where(F.col("copies") > 1)
+    candidates = log.join(repeated.select("_hk", "_hv"), ["_hk", "_hv"], "left_semi")
+    exact = candidates.groupBy("key", "value", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    pairs = per_offset.groupBy("key", "value").agg(
+    pairs = exact.groupBy("key", "value").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("offsets"),
         F.min("first").alias("first_arrival"),
