@@ -26,18 +26,18 @@ def decode_utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
-# Characters JSON allows around a value.
-JSON_WHITESPACE = " \t\n\r"
-
-
 def object_shaped(text: Column) -> Column:
     """True when the text, without surrounding JSON whitespace, starts with '{' and ends with '}'.
 
     Spark's reader stops after the first complete value, so this rejects an
-    object followed by other text, which is not one JSON object.
+    object followed by other text, which is not one JSON object. The common
+    case is two byte comparisons; only text that does not start and end with
+    the braces is matched against a whitespace-tolerant pattern, so payloads
+    are never copied.
     """
-    bare = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return bare.startswith("{") & bare.endswith("}")
+    plain = text.startswith("{") & text.endswith("}")
+    padded = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+    return plain | padded
 
 
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD) -> Column:
