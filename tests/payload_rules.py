@@ -81,3 +81,21 @@ def point_of(value: bytes | None, arrival: dt.datetime, seq: int):
 
 def reject_reason(value: bytes | None) -> str:
     return "no_fields" if parse_object(value) is not None else "unreadable"
+
+
+def payload_time(doc: dict | None):
+    """The payload's own time (UTC, naive), or None when missing or unparseable."""
+    if doc is None:
+        return None
+    sentinel = dt.datetime(1, 1, 1, tzinfo=UTC)
+    t = event_time(doc, sentinel)
+    return None if t is sentinel else t.astimezone(UTC).replace(tzinfo=None)
+
+
+def reading_of(value: bytes | None):
+    """(device_id, payload time, nine fields, location) of any record, point or not."""
+    doc = parse_object(value)
+    if doc is None:
+        return ("unknown", None, *[None] * len(FIELDS), "unknown")
+    fields = [field_value(doc, f) for f in FIELDS]
+    return (tag(doc.get("device_id")), payload_time(doc), *fields, tag(doc.get("location")))

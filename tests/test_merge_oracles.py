@@ -130,3 +130,49 @@ def test_mqtt_relay_ingest(spark, odd, scratch):
     rows = ingest_jobs.mqtt_relay_ingest(spark, odd, out=f"{scratch}/mqtt").collect()
     got = collections.Counter((r.time, r.device_id, r.location, *[r[f] for f in FIELDS], r.seq) for r in rows)
     assert got == want
+
+
+def _log_rows(tables):
+    rows = []
+    for r in pq.read_table(f"{tables}/sensor_messages.parquet").to_pylist():
+        if r["topic"] == "iot-sensors":
+            rows.append((r["value"], r["timestamp"].astimezone(UTC).replace(tzinfo=None), r["offset"]))
+    return rows
+
+
+def test_every_reading_step_by_step(spark, odd):
+    rows = _log_rows(odd)
+    want = collections.Counter((*R.reading_of(v), arrival, seq) for v, arrival, seq in rows)
+    cols = ["device_id", "timestamp", *FIELDS, "location", "arrival_time", "seq"]
+    got = collections.Counter(tuple(r) for r in ingest_jobs.default_tags(spark, odd).select(*cols).collect())
+    assert got == want
+    resolved = collections.Counter(tuple(r) for r in ingest_jobs.resolve_event_time(spark, odd).collect())
+    want_time = collections.Counter(
+        (seq, R.reading_of(v)[1], arrival, R.reading_of(v)[1] or arrival) for v, arrival, seq in rows
+    )
+    assert resolved == want_time
+
+
+def test_counts_sparse_fields_and_late_points(spark, odd):
+    rows = _log_rows(odd)
+    points = [(p, arrival) for v, arrival, seq in rows if (p := R.point_of(v, arrival.replace(tzinfo=UTC), seq))]
+    (counts,) = ingest_jobs.ingest_counts(spark, odd).collect()
+    assert (counts.rows_in, counts.points_out) == (len(rows), len(points))
+
+    sparse = collections.Counter(
+        (r.seq, r.time, r.device_id, r.location, tuple(sorted(r.fields.items())))
+        for r in ingest_jobs.prune_null_fields(spark, odd).collect()
+    )
+    want_sparse = collections.Counter(
+        (p[-1], p[0], p[1], p[2], tuple(sorted((f, float(v)) for f, v in zip(FIELDS, p[3:12]) if v is not None)))
+        for p, _ in points
+    )
+    assert sparse == want_sparse
+
+    late = collections.Counter(tuple(r) for r in ingest_jobs.late_arrivals(spark, odd).collect())
+    want_late = collections.Counter()
+    for p, arrival in points:
+        lag = (arrival - p[0]) / dt.timedelta(seconds=1)
+        if lag > 900 or lag < -900:
+            want_late[(p[-1], p[1], p[0], arrival, lag, "late" if lag > 900 else "ahead")] += 1
+    assert late == want_late
