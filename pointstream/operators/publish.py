@@ -26,21 +26,26 @@ def payload_json(readings: DataFrame, time_format: str = ZONED_TIME_FORMAT) -> C
     return F.to_json(F.struct(*parts), {"timestampFormat": time_format, "timeZone": "UTC"})
 
 
-def publish_keyed_json(readings: DataFrame, topic: str = INGEST_TOPIC) -> DataFrame:
-    """One keyed message per reading: key is the device id (NULL when empty), value its JSON."""
+def publish_keyed_json(readings: DataFrame, topic: str = INGEST_TOPIC, keep=()) -> DataFrame:
+    """One keyed message per reading: key is the device id (NULL when empty), value its JSON.
+
+    ``keep`` names reading columns to carry beside the message, such as a lineage id.
+    """
     key = F.nullif(F.col("device_id"), F.lit("")).cast("binary")
     return readings.select(
         key.alias("key"),
         payload_json(readings).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
+        *keep,
     )
 
 
-def publish_unkeyed_json(readings: DataFrame, topic: str = MQTT_SENSOR_TOPIC) -> DataFrame:
+def publish_unkeyed_json(readings: DataFrame, topic: str = MQTT_SENSOR_TOPIC, keep=()) -> DataFrame:
     """One keyless JSON text per reading, with zone-less UTC times, as an MQTT producer sends."""
     return readings.select(
         F.lit(topic).alias("topic"),
         payload_json(readings, ZONELESS_TIME_FORMAT).alias("payload"),
+        *keep,
     )
 
 
