@@ -189,3 +189,22 @@ def test_write_points_streams_through_the_file_sink(spark, data_dir, scratch):
     write_points(stream, f"{scratch}/store", checkpoint=f"{scratch}/ckpt").awaitTermination()
     stored = Counter(map(tuple, read_points(spark, f"{scratch}/store").collect()))
     assert stored == Counter(map(tuple, read_points(spark, source).collect()))
+
+
+def test_upsert_is_idempotent_for_reruns_and_replays(spark, data_dir, log, scratch):
+    history = read_points(spark, f"{data_dir}/odd/sensor_points.parquet")
+    new = I.stamp_processing_time(I.envelope_to_points(log, carry=("arrival_time", "partition")))
+    once = upsert_merge(history, new)
+    twice = upsert_merge(once, new)
+    cols = [c for c in POINT_COLUMNS if c != "processed_time"]
+    assert Counter(map(tuple, twice.select(*cols).collect())) == Counter(map(tuple, once.select(*cols).collect()))
+
+    root = f"{scratch}/up"
+    U.start_store(spark, history, root)
+    batch = new.cache()
+    U.upsert_batch(spark, root, batch, 0)
+    first = Counter(map(tuple, read_points(spark, f"{root}/store").select(*cols).collect()))
+    U.upsert_batch(spark, root, batch, 0)
+    again = Counter(map(tuple, read_points(spark, f"{root}/store").select(*cols).collect()))
+    batch.unpersist()
+    assert first == again == Counter(map(tuple, once.select(*cols).collect()))
