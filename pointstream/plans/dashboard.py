@@ -151,8 +151,8 @@ def fill_null_buckets(spark, tables, field="temperature", start=P.REPORT_START,
 
 def last_not_null(spark, tables, field="temperature", start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):
     """The field's latest non-null bucket mean over the range."""
-    series = S.fill_null_buckets(_points(spark, tables, points_path), field, start, end, every)
-    return S.last_not_null(series).select("metric", "bucket", "value")
+    merged = S.monitored_points(_points(spark, tables, points_path), start, end, [field])
+    return ST.latest_of_wide(S.bucket_means(merged, [field], every), [field])
 
 
 def classify_thresholds(spark, tables, field="temperature", start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):
