@@ -3,6 +3,8 @@
     python -m pointstream list
     python -m pointstream run status_board --tables /data/landing
     python -m pointstream run compact_points --tables /data/landing --out /data/compacted.parquet
+    python -m pointstream run trend_all_sensors --tables /data/landing \
+        --param start=2025-11-01T00:00:00 --param end=2025-11-02T00:00:00 --param every="5 minutes"
 
 ``run`` shows the result, or writes it as Parquet with ``--out``. The Spark
 session comes from the environment (``spark-submit`` settings or defaults).
@@ -43,6 +45,14 @@ JOBS = {
 JOBS["read_messages"] = ingest_jobs.read_messages_job
 
 
+def _param(text: str) -> tuple[str, object]:
+    """``name=value``; whole numbers become ints, everything else stays text."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m pointstream", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,6 +62,8 @@ def main(argv=None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=50, help="rows to show when not writing")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="keyword argument of the job, e.g. start=..., end=..., every=..., field=...")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -63,7 +75,8 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"pointstream-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    params = dict(_param(p) for p in args.param)
+    result = JOBS[args.job](spark, args.tables, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -15,3 +15,12 @@ def test_run_writes_result(spark, data_dir, scratch):
     out = f"{scratch}/status"
     assert main(["run", "status_board", "--tables", f"{data_dir}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_run_with_parameters(spark, data_dir, scratch):
+    out = f"{scratch}/trend"
+    args = ["run", "downsample", "--tables", f"{data_dir}/sf0.001", "--out", out,
+            "--param", "start=2025-10-20 00:00:00", "--param", "end=2025-10-21 00:00:00", "--param", "max_points=100"]
+    assert main(args) == 0
+    rows = spark.read.parquet(out).collect()
+    assert {r.width_seconds for r in rows} == {900} and len(rows) == 97
