@@ -23,8 +23,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TEXT_BYTES_PER_TASK = 12_000_000
 # Open sequences of a task. Each costs a few bytes, whatever its length.
 OPEN_SEQUENCES = 16_384
-# Chunks whose ids a worker remembers before it starts afresh.
-CACHED_CHUNKS = 400_000
+# Chunks whose ids a worker remembers before it forgets those not seen lately.
+CACHED_CHUNKS = 300_000
+# Documents whose tokens are handed over at once; bounds a worker's memory.
+DOCUMENTS_PER_STEP = 256
 
 
 class ChunkTokenizer:
@@ -39,20 +41,22 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        # Ids by chunk, as bytes: those met lately, and those before them.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
         chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_CHUNKS:
-                self.known.clear()
-                new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = found.ids
-        known = self.known
-        return np.array([i for c in chunks for i in known[c]], dtype="<u4")
+        missing = {c for c in chunks if c not in self.known}
+        if missing:
+            if len(self.known) > CACHED_CHUNKS:
+                self.known, self.older, missing = {}, self.known, set(chunks)
+            self.known.update((c, self.older[c]) for c in missing if c in self.older)
+            new = [c for c in missing if c not in self.older]
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((c, np.array(f.ids, "<u4").tobytes()) for c, f in zip(new, found))
+        return np.frombuffer(b"".join([self.known[c] for c in chunks]), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -76,13 +80,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         encoder = chunk_tokenizer(tokenizer)
         names = [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.append(encoder.encode(text or ""), np.uint32(END_OF_DOCUMENT))
-                for n, start in enumerate(range(0, len(ids), length)):
-                    part = ids[start : start + length]
-                    rows.append((doc_id, n, start, len(part), zlib.crc32(part.tobytes()), part.astype(np.int32))[: len(names)])
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), DOCUMENTS_PER_STEP):
+                rows, some = [], batch.iloc[first : first + DOCUMENTS_PER_STEP]
+                for doc_id, text in zip(some["doc_id"].astype("Int64"), some["text"]):
+                    ids = np.append(encoder.encode(text or ""), np.uint32(END_OF_DOCUMENT))
+                    for n, start in enumerate(range(0, len(ids), length)):
+                        part = ids[start : start + length]
+                        rows.append((doc_id, n, start, len(part), zlib.crc32(part.tobytes()), part.view(np.int32))[: len(names)])
+                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(pieces, schema)
 
