@@ -24,12 +24,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the lines that others of smaller id have; those left without a word go."""
+    """All documents, without the lines that others of smaller id have."""
     done = dedup_lines(docs, new_line_index(spark), LINE_BATCHES)
-    lost_all = (F.col("deduped.n_dropped") > 0) & F.col("deduped.text").rlike(r"^\s*$")
-    row = F.col("row").withField("text", F.when(F.col("deduped.n_dropped") > 0, F.col("deduped.text")).otherwise(F.col("row.text")))
-    row = row.withField("n_chars", F.char_length("deduped.text").cast("bigint")) if "n_chars" in docs.columns else row
-    return done.where(~lost_all).select(row.alias("row")).select("row.*")
+    changed = {"text": F.col("deduped.text"), "n_chars": F.char_length("deduped.text").cast("bigint")}
+    row = F.col("row")
+    for column, value in changed.items():
+        if column in docs.columns:
+            row = row.withField(column, F.when(F.col("deduped.n_dropped") > 0, value).otherwise(F.col(f"row.{column}")))
+    return done.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
