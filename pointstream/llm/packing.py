@@ -24,39 +24,49 @@ TEXT_BYTES_PER_TASK = 12_000_000
 # Open sequences of a task. Each costs a few bytes, whatever its length.
 OPEN_SEQUENCES = 16_384
 # Chunks whose ids a worker remembers before it forgets those not seen lately.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
 # Documents whose tokens are handed over at once; bounds a worker's memory.
 DOCUMENTS_PER_STEP = 256
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts, with the ids of repeated chunks remembered.
-
-    For a tokenizer whose tokens never hold white space, a text's ids are those
-    of its space-separated chunks in a row, so each distinct chunk is
-    tokenised once per worker.
-    """
+class ChunkIds(dict):
+    """Ids of space-separated chunks as bytes, worked out when first asked for."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Ids by chunk, as bytes: those met lately, and those before them.
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHED_CHUNKS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(chunk)
+        if ids is None:
+            if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
+                ids = self[chunk[:-1]] + self[chunk[-1]]
+            else:
+                ids = np.array(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        self[chunk] = ids
+        return ids
+
+
+class ChunkTokenizer:
+    """Token ids of whole texts, with the ids of repeated chunks remembered.
+
+    For a tokenizer whose tokens never hold white space, nor letters beside
+    punctuation, a text's ids are those of its space-separated chunks in a row,
+    so most chunks are tokenised once per worker.
+    """
+
+    def __init__(self, path: str):
+        self.ids = ChunkIds(path)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
-        chunks = text.replace("\n", " ").split(" ")
-        missing = {c for c in chunks if c not in self.known}
-        if missing:
-            if len(self.known) > CACHED_CHUNKS:
-                self.known, self.older, missing = {}, self.known, set(chunks)
-            self.known.update((c, self.older[c]) for c in missing if c in self.older)
-            new = [c for c in missing if c not in self.older]
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((c, np.array(f.ids, "<u4").tobytes()) for c, f in zip(new, found))
-        return np.frombuffer(b"".join([self.known[c] for c in chunks]), "<u4")
+        ids = self.ids
+        return np.frombuffer(b"".join([ids[c] for c in text.replace("\n", " ").split(" ")]), "<u4")
 
 
 @lru_cache(maxsize=1)

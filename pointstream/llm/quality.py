@@ -17,6 +17,8 @@ BITS = 20
 TRAINING_ROWS = 8192
 EPOCHS = 3
 KEEP_SCORE = 0.7
+# Words whose hashes a worker remembers before it starts afresh.
+KNOWN_WORDS = 200_000
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -24,7 +26,7 @@ class WordHashes(dict):
     """CRC-32 of words, remembered for the many that come again."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         value = self[word] = zlib.crc32(word.encode())
         return value
