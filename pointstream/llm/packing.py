@@ -24,32 +24,14 @@ TEXT_BYTES_PER_TASK = 12_000_000
 # Open sequences of a task. Each costs a few bytes, whatever its length.
 OPEN_SEQUENCES = 16_384
 # Chunks whose ids a worker remembers before it forgets those not seen lately.
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 300_000
 # Documents whose tokens are handed over at once; bounds a worker's memory.
 DOCUMENTS_PER_STEP = 256
 
 
-class ChunkIds(dict):
-    """Ids of space-separated chunks as bytes, worked out when first asked for."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(chunk)
-        if ids is None:
-            if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
-                ids = self[chunk[:-1]] + self[chunk[-1]]
-            else:
-                ids = np.array(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, "<u4").tobytes()
-        self[chunk] = ids
-        return ids
+def without_mark(chunk: str) -> str:
+    """The chunk without a full stop or comma after its last letter."""
+    return chunk[:-1] if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha() else chunk
 
 
 class ChunkTokenizer:
@@ -61,12 +43,30 @@ class ChunkTokenizer:
     """
 
     def __init__(self, path: str):
-        self.ids = ChunkIds(path)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        # Ids by chunk, as bytes: those met lately, and those before them.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as unsigned 32-bit integers."""
-        ids = self.ids
-        return np.frombuffer(b"".join([ids[c] for c in text.replace("\n", " ").split(" ")]), "<u4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*split))
+        known = self.known
+        return [np.frombuffer(b"".join([known[c] for c in chunks]), "<u4") for chunks in split]
+
+    def _learn(self, chunks: set[str]) -> None:
+        if len(self.known) > CACHED_CHUNKS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        known.update((c, older[c]) for c in chunks - known.keys() if c in older)
+        missing = chunks - known.keys()
+        new = list({part for c in missing for part in (without_mark(c), c[-1:])} - known.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((c, np.array(f.ids, "<u4").tobytes()) for c, f in zip(new, found))
+        known.update((c, known[without_mark(c)] + known[c[-1]]) for c in missing if without_mark(c) != c)
 
 
 @lru_cache(maxsize=1)
@@ -92,8 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         for batch in batches:
             for first in range(0, len(batch), DOCUMENTS_PER_STEP):
                 rows, some = [], batch.iloc[first : first + DOCUMENTS_PER_STEP]
-                for doc_id, text in zip(some["doc_id"].astype("Int64"), some["text"]):
-                    ids = np.append(encoder.encode(text or ""), np.uint32(END_OF_DOCUMENT))
+                for doc_id, ids in zip(some["doc_id"].astype("Int64"), encoder.encode([t or "" for t in some["text"]])):
+                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                     for n, start in enumerate(range(0, len(ids), length)):
                         part = ids[start : start + length]
                         rows.append((doc_id, n, start, len(part), zlib.crc32(part.tobytes()), part.view(np.int32))[: len(names)])

@@ -24,12 +24,12 @@ def chunked():
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" \n\t\r\x1c\x85  ́aAeEΣσ'sß1|<>.,"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_chunks_give_the_ids_of_the_whole_text(whole, chunked, text):
-    assert chunked.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert chunked.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_special_token_strings(whole, chunked):
     text = "It's <|endoftext|>a b<|startoftext|> <|endoftext|>\n<| endoftext|>"
-    assert chunked.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert chunked.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_best_fit_and_closing():
