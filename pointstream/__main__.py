@@ -13,6 +13,7 @@ session comes from the environment (``spark-submit`` settings or defaults).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pointstream.plans import dashboard, fleet, ingest_jobs, publish_jobs, store_jobs, stream_jobs
@@ -76,8 +77,13 @@ def main(argv=None) -> int:
 
     spark = SparkSession.builder.appName(f"pointstream-{args.job}").getOrCreate()
     params = dict(_param(p) for p in args.param)
+    writes = "out" in inspect.signature(JOBS[args.job]).parameters
+    if args.out and writes:
+        params["out"] = args.out
     result = JOBS[args.job](spark, args.tables, **params)
-    if args.out:
+    if args.out and writes:
+        print(f"written to {args.out}")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)

@@ -26,27 +26,27 @@ def decode_utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
-def object_shaped(text: Column) -> Column:
-    """True when the text, without surrounding JSON whitespace, starts with '{' and ends with '}'.
-
-    Spark's reader stops after the first complete value, so this rejects an
-    object followed by other text, which is not one JSON object. The common
-    case is two byte comparisons; only text that does not start and end with
-    the braces is matched against a whitespace-tolerant pattern, so payloads
-    are never copied.
+def holds_one_object(text: Column) -> Column:
+    """True when the text may be one JSON object, and surely is not several.
+
+    Spark's reader stops after the first complete value and ignores what
+    follows. A text whose only closing brace is its last character cannot hold
+    more than one object. Any other text is read once more as the only element of
+    a list, which fails if an object is followed by anything but white space.
     """
-    plain = text.startswith("{") & text.endswith("}")
-    padded = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    return plain | padded
+    plain = text.startswith("{") & text.endswith("}") & (F.instr(text, "}") == F.char_length(text))
+    braces = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_ANY_OBJECT), JSON_OPTIONS)
+    return F.when(plain, F.lit(True)).when(braces, F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(F.lit(False))
 
 
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD) -> Column:
-    """Parse one payload into a struct; NULL unless it is UTF-8 text shaped as one object.
+    """Parse one payload into a struct; NULL unless it is UTF-8 text holding one object.
 
     Keep the result in its own column and read fields from it: the parse
     then runs once per row however many fields are read.
     """
-    readable = F.is_valid_utf8(text) & object_shaped(text)
+    readable = F.is_valid_utf8(text) & holds_one_object(text)
     return F.from_json(F.when(readable, text), schema, JSON_OPTIONS)
 
 
@@ -66,6 +66,17 @@ def numeric_epoch_time(text: Column) -> Column:
     return F.when(in_range, F.timestamp_micros(F.round(seconds * 1e6).cast("long")))
 
 
+def dated_time(time: Column, text: Column) -> Column:
+    """The payload's parsed time, or NULL when its text gives a time of day without a date.
+
+    Spark's reader completes such a text with the current date, so only times
+    close to now need a look at the text.
+    """
+    near = F.abs(F.datediff(time, F.current_timestamp())) <= 1
+    undated = F.get_json_object(text, "$.timestamp").rlike(r"^\s*T?\d{1,2}:")
+    return F.when(~F.coalesce(near & undated, F.lit(False)), time)
+
+
 def calendar_time(time: Column) -> Column:
     """The time when it lies in years 1 to 9999, else NULL (treated as unparseable)."""
     micros = F.unix_micros(time)
@@ -74,7 +85,7 @@ def calendar_time(time: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one JSON object (NaN values allowed)."""
-    readable = F.is_valid_utf8(text) & object_shaped(text)
+    readable = F.is_valid_utf8(text) & holds_one_object(text)
     return F.coalesce(readable & F.from_json(text, _ANY_OBJECT, JSON_OPTIONS).isNotNull(), F.lit(False))
 
 

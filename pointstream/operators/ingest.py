@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pointstream.functions.payload import (
     calendar_time,
+    dated_time,
     decode_utf8,
     finite_or_null,
     is_json_object,
@@ -60,8 +61,12 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
 
 
 def parse_json(df: DataFrame, schema: T.StructType = PAYLOAD, column: str = "value") -> DataFrame:
-    """Adds ``data``, the payload parsed against the fixed schema (all NULL when unreadable)."""
-    return df.withColumn("data", parse_payload(F.col(column), schema))
+    """Adds ``data``, the payload parsed against the fixed schema (all NULL when unreadable).
+
+    The parse stands behind a generator, which later filters are not moved
+    across, so it runs once per record.
+    """
+    return df.select("*", F.explode(F.array(parse_payload(F.col(column), schema))).alias("data"))
 
 
 def flatten_readings(df: DataFrame, carry=_CARRY) -> DataFrame:
@@ -73,7 +78,7 @@ def flatten_readings(df: DataFrame, carry=_CARRY) -> DataFrame:
     """
     kept = [c for c in carry if c in df.columns]
     flat = df.select("data.*", *kept, *([] if "value" in kept else ["value"]))
-    stamp = F.coalesce(F.col("timestamp"), numeric_epoch_time(F.col("value")))
+    stamp = F.coalesce(dated_time(F.col("timestamp"), F.col("value")), numeric_epoch_time(F.col("value")))
     flat = flat.withColumn("timestamp", calendar_time(stamp))
     return flat if "value" in kept else flat.drop("value")
 

@@ -40,6 +40,18 @@ def publish_keyed_json(readings: DataFrame, topic: str = INGEST_TOPIC, keep=())
     )
 
 
+def in_log(messages: DataFrame) -> DataFrame:
+    """Messages in the full envelope shape, numbered and timed as a log does on receipt.
+
+    Each writing task is a partition of its own, so offsets rise without a shuffle.
+    """
+    return messages.withColumns({
+        "partition": F.spark_partition_id(),
+        "offset": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
+        "timestamp": F.current_timestamp(),
+    })
+
+
 def publish_unkeyed_json(readings: DataFrame, topic: str = MQTT_SENSOR_TOPIC, keep=()) -> DataFrame:
     """One keyless JSON text per reading, with zone-less UTC times, as an MQTT producer sends."""
     return readings.select(

@@ -10,7 +10,7 @@ Plan shape: range scan (pushed down) -> merge (one shuffle on the series
 key) -> per-bucket ``avg`` with map-side partial aggregation (a tiny
 shuffle: one row per bucket per task) -> join with the generated grid. The
 grid and the means both have at most one row per bucket, a size fixed by
-the parameters, so the means side is broadcast when that bound is small.
+the parameters; Spark picks the join by their measured size.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from pointstream.operators.merge import compact_points
 from pointstream.schema import MEASUREMENT
 from pointstream.sources.store import filter_time_range
 
-# Largest number of buckets whose means are broadcast to the grid join.
-BROADCAST_BUCKETS = 1_000_000
-
 # Candidate bucket widths of the automatic interval, smallest first; past the
 # last one whole days are used.
 AUTO_WIDTHS_SECONDS = (
@@ -79,7 +76,7 @@ def bucket_grid(spark: SparkSession, start, end, every) -> DataFrame:
     """Every bucket start of the range's grid, as column ``bucket``."""
     width = duration_micros(every)
     lo, hi = grid_bounds(start, end, width)
-    slices = max(1, min(200, (hi - lo + 1) // 100_000 + 1))
+    slices = (hi - lo + 1) // 100_000 + 1
     ids = spark.range(lo, hi + 1, numPartitions=slices)
     return ids.select(F.timestamp_micros(F.col("id") * F.lit(width)).alias("bucket"))
 
@@ -91,10 +88,7 @@ def grid_size(start, end, every) -> int:
 
 def fill_grid(wide: DataFrame, start, end, every) -> DataFrame:
     """The wide means on the full grid: empty buckets get NULL in every field column."""
-    grid = bucket_grid(wide.sparkSession, start, end, every)
-    if grid_size(start, end, every) <= BROADCAST_BUCKETS:
-        wide = F.broadcast(wide)
-    return grid.join(wide, "bucket", "left")
+    return bucket_grid(wide.sparkSession, start, end, every).join(wide, "bucket", "left")
 
 
 def multi_series(points: DataFrame, aliases: dict, start, end, every, measurement: str = MEASUREMENT) -> DataFrame:

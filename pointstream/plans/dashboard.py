@@ -92,20 +92,15 @@ def status_now(spark, tables, now=P.AS_OF, lookback=P.NOW_LOOKBACK, every=P.NOW_
 
 
 def trend_temperature_humidity(spark, tables, start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):
-    """Temperature and humidity bucket means on one time axis, gaps kept, in series and time order.
-
-    The result has one row per grid bucket and series, a size fixed by the
-    range, so it is sorted in a single partition: no sampling job, no range
-    shuffle, at any data size.
-    """
+    """Temperature and humidity bucket means on one time axis, gaps kept, in series and time order."""
     series = S.multi_series(_points(spark, tables, points_path), TEMPERATURE_HUMIDITY_ALIASES, start, end, every)
-    return series.coalesce(1).sortWithinPartitions("metric", "bucket")
+    return series.orderBy("metric", "bucket")
 
 
 def trend_all_sensors(spark, tables, start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):
     """Bucket means of the eight sensor fields (not motion) on one time axis, gaps kept, in series and time order."""
     series = S.multi_series(_points(spark, tables, points_path), ALL_SENSOR_ALIASES, start, end, every)
-    return series.coalesce(1).sortWithinPartitions("metric", "bucket")
+    return series.orderBy("metric", "bucket")
 
 
 def dashboard_refresh(spark, tables, start=P.REPORT_START, end=P.REPORT_END, every=P.REPORT_EVERY, points_path=None):

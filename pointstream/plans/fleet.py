@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointstream.functions.bands import DOCUMENTED_RANGES, STATUS_METRICS, STATUS_STEPS, band_expr
-from pointstream.functions.time import bucket_start, duration_micros, epoch_micros, grid_bounds, ts_lit, utc_date
+from pointstream.functions.bands import DOCUMENTED_RANGES, STATUS_METRICS, STATUS_STEPS, band_expr, metric_band_expr
+from pointstream.functions.time import bucket_start, duration_micros, epoch_micros, grid_bounds, utc_date
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, MEASUREMENT
 from pointstream.session import configure_job
-from pointstream.sources.store import read_points
+from pointstream.sources.store import filter_time_range, read_points
 
 
 def _points(spark: SparkSession, tables: str, points_path: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def device_gaps(spark, tables, start=P.REPORT_START, end=P.REPORT_END, every=P.R
     lo, hi = grid_bounds(start, end, width)
     n = hi - lo + 1
     devices = points.select("device_id").distinct()
-    in_range = points.where(F.col("time").between(ts_lit(start), ts_lit(end)))
+    in_range = filter_time_range(points, start, end)
     occupied = in_range.select(
         "device_id", (F.floor(F.unix_micros("time") / F.lit(width)) - F.lit(lo)).cast("long").alias("idx")
     ).distinct()
@@ -164,12 +164,7 @@ def threshold_alerts(spark, tables, start=P.HISTORY_START, end=P.HISTORY_END, ev
     metrics = list(STATUS_METRICS)
     filled = S.multi_series(_points(spark, tables, points_path), {m: m for m in metrics}, start, end, every)
     banded = filled.where(F.col("value").isNotNull())
-    band = None
-    for m in metrics:
-        base, steps = STATUS_STEPS[m]
-        expr = band_expr(F.col("value"), base, steps)
-        band = F.when(F.col("metric") == m, expr) if band is None else band.when(F.col("metric") == m, expr)
-    banded = banded.withColumn("band", band)
+    banded = banded.withColumn("band", metric_band_expr(F.col("metric"), F.col("value")))
     previous = F.lag("band").over(Window.partitionBy("metric").orderBy("bucket"))
     changes = banded.withColumn("previous_band", previous)
     return changes.where(F.col("previous_band").isNotNull() & (F.col("band") != F.col("previous_band"))).select(

@@ -23,24 +23,24 @@ from pointstream.operators.status import status_of_wide
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, INGEST_TOPIC, MEASUREMENT, MQTT_SENSOR_TOPIC, POINT_COLUMNS, SERIES_KEY
 from pointstream.session import configure_job, run_dir, shuffle_partitions_for
-from pointstream.sources.log import is_small_scan, read_messages, read_mqtt_landing, spread
+from pointstream.sources.log import read_messages, read_mqtt_landing
 from pointstream.sources.store import read_points, write_points
 
 
 def _log(spark: SparkSession, tables: str, topic: str | None = INGEST_TOPIC) -> DataFrame:
     configure_job(spark)
-    return spread(read_messages(spark, P.table(tables, "sensor_messages"), topic=topic))
+    return read_messages(spark, P.table(tables, "sensor_messages"), topic=topic)
 
 
 def _mqtt(spark: SparkSession, tables: str) -> DataFrame:
     configure_job(spark)
-    return spread(read_mqtt_landing(spark, P.table(tables, "mqtt_messages")))
+    return read_mqtt_landing(spark, P.table(tables, "mqtt_messages"))
 
 
 def _store_and_read(spark: SparkSession, points: DataFrame, name: str, path: str | None = None,
-                    rebalance: bool = False) -> DataFrame:
+                    mode: str = "append") -> DataFrame:
     path = path or run_dir(spark, name)
-    write_points(points, path, rebalance=rebalance)
+    write_points(points, path, mode=mode, rebalance=True)
     return read_points(spark, path)
 
 
@@ -104,20 +104,18 @@ def stamp_processing_time(spark, tables):
 # ---- whole ingest runs ------------------------------------------------------------------
 
 
-def batch_ingest(spark, tables, out: str | None = None):
+def batch_ingest(spark, tables, out: str | None = None, parse_tasks: int | None = None):
     """Backfill: every landed ingest-topic message becomes a stored point.
 
     Repeated messages give repeated points (the store is append-only; merging
-    happens on read). Returns the written table. A large log is written
-    straight from the scan; a log small enough to arrive in fewer splits than
-    cores is spread for parsing and regrouped by date for writing, so it
-    lands as a few files per date.
+    happens on read). Returns the written table. Points are regrouped by date
+    for writing, so any log lands as a few files per date. ``parse_tasks``
+    deals the records out to that many tasks first, for a log that arrives in
+    too few splits to keep the cluster busy.
     """
-    configure_job(spark)
-    raw = read_messages(spark, P.table(tables, "sensor_messages"))
-    small = is_small_scan(raw)
-    points = I.ingest(spread(raw))
-    return _store_and_read(spark, points, "batch_ingest", out, rebalance=small)
+    raw = _log(spark, tables)
+    points = I.ingest(raw.repartition(parse_tasks) if parse_tasks else raw)
+    return _store_and_read(spark, points, "batch_ingest", out)
 
 
 def ingest_counts(spark, tables):
@@ -141,11 +139,8 @@ def mqtt_points(mqtt: DataFrame, carry=()) -> DataFrame:
 
 def mqtt_relay_ingest(spark, tables, out: str | None = None):
     """Relays the MQTT sensor topic onto the ingest topic and stores its points."""
-    configure_job(spark)
-    raw = read_mqtt_landing(spark, P.table(tables, "mqtt_messages"))
-    small = is_small_scan(raw)
-    points = I.stamp_processing_time(mqtt_points(spread(raw))).select(*POINT_COLUMNS)
-    return _store_and_read(spark, points, "mqtt_ingest", out, rebalance=small)
+    points = I.stamp_processing_time(mqtt_points(_mqtt(spark, tables))).select(*POINT_COLUMNS)
+    return _store_and_read(spark, points, "mqtt_ingest", out)
 
 
 def ingest_all_sources(spark, tables):
@@ -169,21 +164,21 @@ def merge_points(spark, tables):
 
 
 def compact_points(spark, tables, out: str | None = None):
-    """Compacts the append-only store into a new table, one point per series and time."""
+    """Compacts the append-only store into a new table, one point per series and time; refuses an existing ``out``."""
     configure_job(spark)
     path = P.table(tables, "sensor_points")
     with shuffle_partitions_for(spark, path):
-        return _store_and_read(spark, compact_op(read_points(spark, path)), "compacted", out, rebalance=True)
+        return _store_and_read(spark, compact_op(read_points(spark, path)), "compacted", out, "errorifexists")
 
 
 def upsert_points(spark, tables, out: str | None = None):
-    """Merges points ingested from the log into the stored history, written as a new table."""
+    """Merges points ingested from the log into the stored history, written as a new table; refuses an existing ``out``."""
     configure_job(spark)
     points_path, log_path = P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")
     stored = read_points(spark, points_path)
     new = I.stamp_processing_time(I.envelope_to_points(_log(spark, tables), carry=("arrival_time", "partition")))
     with shuffle_partitions_for(spark, points_path, log_path):
-        return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, rebalance=True)
+        return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, "errorifexists")
 
 
 def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_REPORT_END, every=P.REPORT_EVERY):

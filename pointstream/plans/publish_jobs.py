@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pointstream.operators.publish import publish_keyed_json, publish_unkeyed_json as unkeyed_op, relay_topic as relay_op
+from pointstream.operators.publish import in_log, publish_keyed_json, publish_unkeyed_json as unkeyed_op, relay_topic as relay_op
 from pointstream.plans import params as P
 from pointstream.schema import INGEST_TOPIC, MQTT_SENSOR_TOPIC
 from pointstream.session import configure_job, run_dir
@@ -16,7 +16,7 @@ def publish_readings(spark: SparkSession, tables: str, out: str | None = None):
     configure_job(spark)
     messages = publish_keyed_json(read_readings(spark, P.table(tables, "sensor_readings")), INGEST_TOPIC)
     path = out or run_dir(spark, "published")
-    write_messages(messages, path)
+    write_messages(in_log(messages), path)
     return spark.read.schema(messages.schema).parquet(path)
 
 

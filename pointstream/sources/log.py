@@ -47,7 +47,8 @@ def read_messages(
     """The message log in the envelope shape, optionally subscribed to one topic.
 
     ``format="kafka"`` reads a broker (``options`` must carry the bootstrap
-    servers); the default reads a landing folder or file. Starting position
+    servers, and every topic is read if none is named); the default reads a
+    landing folder or file. Starting position
     is the earliest record; for a stream it applies to the first start only,
     a restart continues from the checkpoint.
     """
@@ -57,6 +58,8 @@ def read_messages(
         options.setdefault("failOnDataLoss", "false")
         if topic is not None:
             options.setdefault("subscribe", topic)
+        elif not {"subscribe", "assign"} & options.keys():
+            options.setdefault("subscribePattern", ".*")
         reader = spark.readStream if streaming else spark.read
         df = reader.format("kafka").options(**options).load()
         return df.select(*ENVELOPE.fieldNames())
@@ -91,24 +94,6 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(READING).parquet(path)
 
 
-def is_small_scan(df: DataFrame) -> bool:
-    """True when a batch scan yields fewer partitions than the session has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that yields fewer partitions than the session has cores.
-
-    Parsing JSON is the costly part of ingest; a landed log that arrives as
-    one large file (one row group) would otherwise be parsed by one task.
-    A log of many files already has more partitions than cores and is left
-    as it is, so no shuffle is added at scale.
-    """
-    if is_small_scan(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def write_messages(messages: DataFrame, path: str | None = None, format: str = "parquet",
                    options: dict | None = None, mode: str = "append") -> None:
     """Writes envelope rows (``key``, ``value``, ``topic``) to a landing folder or a broker.

@@ -27,10 +27,13 @@ from pointstream.sources.log import read_messages
 from pointstream.streaming.ingest import _trigger
 
 
-def stream_points(spark: SparkSession, source: str, topic: str = INGEST_TOPIC, max_files_per_trigger=None) -> DataFrame:
-    """Unmerged points of a message stream, with their arrival time."""
+def stream_points(spark: SparkSession, source: str | None, topic: str = INGEST_TOPIC, **reading) -> DataFrame:
+    """Unmerged points of a message stream, with their arrival time.
+
+    ``reading`` goes to :func:`read_messages`, such as ``format="kafka"`` and ``options``.
+    """
     configure_job(spark)
-    stream = read_messages(spark, source, topic=None, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    stream = read_messages(spark, source, topic=topic, streaming=True, **reading)
     return I.envelope_to_points(stream, topic, carry=("arrival_time",))
 
 
@@ -40,11 +43,10 @@ def live_bucket_means(points: DataFrame, fields, every, lateness, start=None, en
     With ``start``/``end``, points outside the range are not counted; the
     watermark still follows every point.
     """
-    width_s = duration_micros(every) // 1_000_000
-    marked = points.withWatermark("time", f"{duration_micros(lateness) // 1_000_000} seconds")
+    marked = points.withWatermark("time", f"{duration_micros(lateness)} microseconds")
     if start is not None:
         marked = marked.where(F.col("time").between(ts_lit(start), ts_lit(end)))
-    grouped = marked.groupBy(F.window("time", f"{width_s} seconds").alias("w"))
+    grouped = marked.groupBy(F.window("time", f"{duration_micros(every)} microseconds").alias("w"))
     means = grouped.agg(*[F.avg(f).alias(f) for f in fields])
     return means.select(F.col("w.start").alias("bucket"), *fields)
 
@@ -53,7 +55,8 @@ def write_updates(updates: DataFrame, out: str, checkpoint: str, trigger=None):
     """Runs an update-mode stream whose batches land in ``out/batch_id=<n>``."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # An update is small; the hint gathers it into few files by size.
+        batch.hint("rebalance").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(land)
     return _trigger(writer, trigger).start()
@@ -67,11 +70,15 @@ def current_rows(spark: SparkSession, out: str, key, schema_of: DataFrame) -> Da
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_live_means(spark, source, out, checkpoint, fields, every, lateness, start=None, end=None, trigger=None):
-    """Runs the live bucket means until the available messages are consumed; returns wide rows."""
+def run_live_means(spark, source, out, checkpoint, fields, every, lateness, start=None, end=None):
+    """Runs the live bucket means until the available messages are consumed; returns wide rows.
+
+    For a view that goes on, start :func:`write_updates` over
+    :func:`live_bucket_means` with a trigger such as ``"10 seconds"`` and read it
+    with :func:`current_rows` whenever needed.
+    """
     means = live_bucket_means(stream_points(spark, source), fields, every, lateness, start, end)
-    query = write_updates(means, out, checkpoint, trigger)
-    query.awaitTermination()
+    write_updates(means, out, checkpoint).awaitTermination()
     return current_rows(spark, out, ("bucket",), means)
 
 
@@ -100,8 +107,8 @@ def live_device_register(points: DataFrame) -> DataFrame:
     )
 
 
-def run_device_register(spark, source, out, checkpoint, trigger=None) -> DataFrame:
+def run_device_register(spark, source, out, checkpoint) -> DataFrame:
+    """Runs the device register until the available messages are consumed; returns its rows."""
     register = live_device_register(stream_points(spark, source))
-    query = write_updates(register, out, checkpoint, trigger)
-    query.awaitTermination()
+    write_updates(register, out, checkpoint).awaitTermination()
     return current_rows(spark, out, ("device_id",), register)

@@ -91,7 +91,7 @@ def start_ingest(
     """Reads the log as a stream (landing folder or broker) and starts :func:`ingest_stream` on it."""
     configure_job(spark)
     stream = read_messages(
-        spark, source, topic=None, format=source_format, options=source_options,
+        spark, source, topic=topic, format=source_format, options=source_options,
         streaming=True, max_files_per_trigger=max_files_per_trigger,
     )
     return ingest_stream(stream, store, checkpoint, trigger, topic, query_name)
@@ -111,7 +111,7 @@ def start_quarantine(
     """Starts the quarantine stream: every record of ``topic`` that gives no point, with its reason."""
     configure_job(spark)
     stream = read_messages(
-        spark, source, topic=None, format=source_format, options=source_options,
+        spark, source, topic=topic, format=source_format, options=source_options,
         streaming=True, max_files_per_trigger=max_files_per_trigger,
     )
     rejected = I.reject_messages(stream, topic)
@@ -134,7 +134,7 @@ class BatchCounts(StreamingQueryListener):
 
     def __init__(self, spark: SparkSession | None = None, path: str | None = None) -> None:
         self.rows: dict[tuple[str, int], tuple[int, int, int]] = {}
-        self.last_batch: dict[str, int] = {}
+        self.ended: set[str] = set()
         self._spark = spark
         self._path = path
 
@@ -150,13 +150,12 @@ class BatchCounts(StreamingQueryListener):
             self.rows[(run, progress.batchId)] = row
             if self._path is not None:
                 self._persist(row)
-        self.last_batch[run] = progress.batchId
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        self.ended.add(str(event.runId))
 
     def _persist(self, row: tuple[int, int, int]) -> None:
         batch_id, rows_in, points_out = row
@@ -170,14 +169,15 @@ class BatchCounts(StreamingQueryListener):
         finally:
             out.close()
 
-    def wait_for(self, query: StreamingQuery, timeout: float = 60.0) -> None:
-        """Blocks until the listener has seen the query's last reported batch."""
-        last = query.lastProgress
-        if not last:
-            return
-        run, batch = str(last["runId"]), last["batchId"]
+    def wait_for(self, query: StreamingQuery, timeout: float = 120.0) -> None:
+        """Blocks until all counts of a query that has ended are in; raises if that takes too long.
+
+        The end of a query is reported after all of its batches.
+        """
         deadline = time.monotonic() + timeout
-        while self.last_batch.get(run, -1) < batch and time.monotonic() < deadline:
+        while str(query.runId) not in self.ended:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"the end of query {query.runId} was not reported within {timeout:g} s")
             time.sleep(0.05)
 
     def batches(self, run_id: str) -> list[tuple[int, int, int]]:

@@ -63,15 +63,19 @@ def tap(
 
 def tap_stream(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     sink: str = "console",
     seconds: float = 120,
     trigger: str | None = "10 seconds",
     path: str | None = None,
     checkpoint: str | None = None,
     name: str = "tap",
+    **reading,
 ) -> StreamingQuery:
-    """Taps the message log at ``source`` (every topic); see :func:`tap`."""
+    """Taps the message log at ``source`` (every topic); see :func:`tap`.
+
+    ``reading`` goes to :func:`read_messages`, such as ``format="kafka"`` and ``options``.
+    """
     configure_job(spark)
-    stream = read_messages(spark, source, topic=None, streaming=True)
+    stream = read_messages(spark, source, topic=None, streaming=True, **reading)
     return tap(stream, sink, seconds, trigger, path, checkpoint, name)

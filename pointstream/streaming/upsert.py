@@ -65,10 +65,13 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         _merge_dates(spark, root, dates)
 
 
-def start_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, trigger=None, topic=INGEST_TOPIC):
-    """Starts the upsert stream of ``topic`` into ``root/store`` (``start_store`` first)."""
+def start_upsert(spark: SparkSession, source: str | None, root: str, checkpoint: str, trigger=None, topic=INGEST_TOPIC, **reading):
+    """Starts the upsert stream of ``topic`` into ``root/store`` (``start_store`` first).
+
+    ``reading`` goes to :func:`read_messages`, such as ``format="kafka"`` and ``options``.
+    """
     configure_job(spark)
-    stream = read_messages(spark, source, topic=None, streaming=True)
+    stream = read_messages(spark, source, topic=topic, streaming=True, **reading)
     points = I.stamp_processing_time(I.envelope_to_points(stream, topic, carry=("arrival_time", "partition")))
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: upsert_batch(spark, root, batch, batch_id)

@@ -12,6 +12,7 @@ import payload_rules as R
 from pointstream.operators import ingest as I
 from pointstream.plans import ingest_jobs
 from pointstream.schema import ENVELOPE
+from pointstream.sources.log import read_messages
 
 UTC = dt.timezone.utc
 ARRIVAL = dt.datetime(2025, 11, 5, 12, 0, 0, tzinfo=UTC)
@@ -46,6 +47,13 @@ EDGE_PAYLOADS = [
     b'\xff\xfe{"co2":1}',
     b'{"co2":400} trailing',
     b' \n{"co2":401}\t\r\n',
+    b'{"temperature":1}{"temperature":2}',
+    b'{"co2":1},{"co2":2}',
+    b'{"co2":1}}',
+    b'{"extra":{"co2":1},"co2":3}',
+    b'{"extra":"}{","co2":4}',
+    b'{"timestamp":"12:34:56","co2":400}',
+    b'{"timestamp":"T12:34","co2":400}',
 ]
 
 
@@ -143,10 +151,17 @@ def test_ingest_has_no_shuffle_and_no_python(spark, data_dir):
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
 
-def test_spread_leaves_wide_scans_alone(spark, data_dir):
-    from pointstream.sources.log import read_messages, spread
+def test_files_per_date_do_not_depend_on_the_landing(spark, data_dir, scratch):
+    log = spark.read.parquet(f"{data_dir}/sf0.01/sensor_messages.parquet")
+    files = {}
+    for n in (1, 16):
+        log.repartitionByRange(n, "timestamp").write.parquet(f"{scratch}/{n}/sensor_messages.parquet")
+        stored = ingest_jobs.batch_ingest(spark, f"{scratch}/{n}")
+        files[n] = (len(stored.inputFiles()), stored.select("date").distinct().count(), stored.count())
+    assert files[1] == files[16] and files[1][0] == files[1][1]
 
+
+def test_each_payload_is_parsed_once(spark, data_dir):
     log = read_messages(spark, f"{data_dir}/odd/sensor_messages.parquet")
-    wide = log.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    assert spread(log.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    plan = I.envelope_to_points(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(device_id") == 1

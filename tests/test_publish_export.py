@@ -12,7 +12,7 @@ from pointstream.operators import ingest as I
 from pointstream.operators.publish import publish_keyed_json, publish_unkeyed_json, relay_topic
 from pointstream.plans import ingest_jobs, publish_jobs, store_jobs
 from pointstream.schema import FIELDS
-from pointstream.sources.log import read_readings
+from pointstream.sources.log import read_messages, read_readings
 
 
 def _absent(v):
@@ -51,6 +51,8 @@ def test_publish_jobs_write_envelopes(spark, data_dir, scratch):
     out = publish_jobs.publish_readings(spark, f"{data_dir}/odd", out=f"{scratch}/pub")
     assert out.columns == ["key", "value", "topic"]
     assert out.count() == read_readings(spark, f"{data_dir}/odd/sensor_readings.parquet").count()
+    points = I.envelope_to_points(read_messages(spark, f"{scratch}/pub"), carry=("arrival_time", "partition"))
+    assert points.where("seq IS NULL OR arrival_time IS NULL OR partition IS NULL").count() == 0 < points.count()
 
 
 def test_relay_forwards_only_the_exact_topic(spark):

@@ -125,13 +125,3 @@ def test_auto_width():
     assert S.choose_width_seconds("2025-10-06 00:00:00", "2025-10-06 00:10:00", 1000) == 1
     assert S.choose_width_seconds("2000-01-01", "2025-01-01", 1000) % 86400 == 0
 
-
-def test_gap_filling_without_broadcast(spark, monkeypatch):
-    points = _hand_table(spark)
-    end = T0 + dt.timedelta(seconds=45)
-    with_broadcast = S.fill_null_buckets(points, "temperature", T0, end, "10 seconds").collect()
-    monkeypatch.setattr(S, "BROADCAST_BUCKETS", 1)
-    joined = S.fill_null_buckets(points, "temperature", T0, end, "10 seconds")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
-    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, with_broadcast), key=repr)
