@@ -57,7 +57,9 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     every = stored(docs.select(id_key("doc_id").alias("id"), "text").mapInPandas(units, schema), "text-units")
     place = F.struct("id", "unit")
     firsts = every.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeats = every.join(firsts.select("digest", "first"), "digest").where(place > F.col("first"))
+    # Stored, so that the join stands alone and Spark can split the rows of a very common unit.
+    firsts = stored(firsts.select("digest", "first"), "repeated-units")
+    repeats = every.join(firsts, "digest").where(place > F.col("first"))
     # Neighbouring repeated units share the difference between their number and their rank.
     run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
     passages = repeats.withColumn("run", run).groupBy("id", "run")
