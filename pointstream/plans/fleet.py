@@ -255,3 +255,26 @@ def battery_drain(spark, tables, points_path=None):
         F.max("time").alias("last_time"),
         F.regr_slope(F.col("battery_level"), hours).alias("percent_per_hour"),
     )
+
+
+def motion_sessions(spark, tables, pause=P.MOTION_PAUSE, points_path=None):
+    """Periods of activity per location: runs of motion readings with no longer pause than ``pause`` between them.
+
+    Readings in one time bucket as wide as the pause always share a session,
+    so they are reduced to bucket ends first. The window that finds the
+    pauses sees one row per bucket, however busy a location is.
+    """
+    points = _measurement(_points(spark, tables, points_path))
+    merged = compact_points(points.select("measurement", "time", "device_id", "location", "seq", "motion"), ["motion"])
+    width = duration_micros(pause)
+    by_device = merged.where("motion = 1").groupBy("location", bucket_start("time", width).alias("bucket"), "device_id").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    buckets = by_device.groupBy("location", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("location").orderBy("bucket")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begun = buckets.withColumn("begins", F.when(F.coalesce(idle > width, F.lit(True)), F.col("first")))
+    sessions = begun.select("location", "bucket", F.last("begins", ignorenulls=True).over(in_order).alias("start_time"))
+    return by_device.join(sessions, ["location", "bucket"]).groupBy("location", "start_time").agg(
+        F.max("last").alias("end_time"), F.sum("n").alias("readings"), F.count_distinct("device_id").alias("devices")
+    )

@@ -32,6 +32,9 @@ MAX_POINTS = 1000
 # Lateness tolerated by the live aggregates and by the late-arrival report.
 LATENESS = "15 minutes"
 
+# Longest pause between two motion readings of one period of activity.
+MOTION_PAUSE = "15 minutes"
+
 
 def table(tables: str, name: str) -> str:
     """Path of one table, stored as ``<name>.parquet`` in the tables folder."""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points
 from pointstream.operators.publish import line_protocol
 from pointstream.plans import params as P
-from pointstream.schema import MEASUREMENT
+from pointstream.schema import MEASUREMENT, PARTITION_COLUMNS
 from pointstream.session import configure_job, run_dir
 from pointstream.sources import store
+from pointstream.sources.line_protocol import merge_lines, parse_lines
 
 
 def _points(spark: SparkSession, tables: str, points_path: str | None = None) -> DataFrame:
@@ -52,3 +54,18 @@ def export_line_protocol(spark, tables, out: str | None = None):
     path = out or run_dir(spark, "line_protocol")
     lines.write.mode("errorifexists").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def import_line_protocol(spark, lines: str, out: str | None = None):
+    """Brings a database's line-protocol export, a folder of text files, into a new point table; returns it.
+
+    Lines that give no point, such as comments and headings, are written as
+    text to the folder ``out`` with ``-rejected`` added.
+    """
+    configure_job(spark)
+    path = out or run_dir(spark, "imported")
+    parsed = parse_lines(spark.read.text(lines).withColumnRenamed("value", "line"))
+    points = merge_lines(parsed.where("is_point"))
+    points.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    parsed.where(~F.col("is_point")).select("line").write.mode("errorifexists").text(f"{path}-rejected")
+    return spark.read.schema(points.schema).parquet(path).select(*points.columns)
