@@ -54,6 +54,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pointstream/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in a folder that are written to the end; none if there is no folder yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = [s.getPath() for s in files.listStatus(path)] if files.exists(path) else []
+    return sorted(t.getName() for t in tables if files.exists(t.suffix("/_SUCCESS")))
+
+
 # Input bytes per shuffle partition for jobs that shuffle a whole table.
 BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
 

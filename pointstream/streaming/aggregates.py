@@ -4,9 +4,12 @@ Bucket means run as a watermarked streaming aggregation in update mode:
 each trigger emits the buckets it changed, and state of buckets older than
 the watermark (greatest event time seen minus the lateness) is dropped, so
 state stays bounded however long the stream runs. Updates land through
-``foreachBatch`` in one folder per batch id, written with overwrite, so a
-replayed batch rewrites its own folder and changes nothing. The current
-value of a bucket is its update from the highest batch id.
+``foreachBatch`` in one folder per batch. The current value of a bucket is its
+update from the latest batch. Every so many batches a folder holds the whole view
+instead of an update, so a read never goes through more than a few folders.
+
+A folder counts once it is written to the end and never changes after that, so
+the view can be read at any moment while its stream runs.
 
 The device register has no lateness limit: its state is one row per device.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pointstream.functions.bands import ALL_SENSOR_ALIASES, STATUS_METRICS
 from pointstream.functions.time import duration_micros, ts_lit
@@ -22,10 +26,14 @@ from pointstream.operators import ingest as I
 from pointstream.operators import series as S
 from pointstream.operators.status import status_of_wide
 from pointstream.schema import INGEST_TOPIC
-from pointstream.session import configure_job
+from pointstream.session import complete_tables, configure_job
 from pointstream.sources.log import read_messages
 from pointstream.streaming.ingest import _trigger
 
+# Every so many batches, a live view is written whole.
+BATCHES_PER_SNAPSHOT = 50
+SNAPSHOT = "view"
+
 
 def stream_points(spark: SparkSession, source: str | None, topic: str = INGEST_TOPIC, **reading) -> DataFrame:
     """Unmerged points of a message stream, with their arrival time.
@@ -51,23 +59,44 @@ def live_bucket_means(points: DataFrame, fields, every, lateness, start=None, en
     return means.select(F.col("w.start").alias("bucket"), *fields)
 
 
-def write_updates(updates: DataFrame, out: str, checkpoint: str, trigger=None):
-    """Runs an update-mode stream whose batches land in ``out/batch_id=<n>``."""
+def write_updates(updates: DataFrame, key, out: str, checkpoint: str, trigger=None):
+    """Runs an update-mode stream of rows by ``key`` into the live view ``out``; returns the started query."""
+    schema = updates.schema
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        whole = batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1
+        name = f"{batch_id:012d}-{SNAPSHOT if whole else 'update'}"
+        if name in complete_tables(batch.sparkSession, out):
+            return  # a batch that ran before the stream was restarted
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if whole:
+            rows = latest_rows(landed_rows(batch.sparkSession, out, schema).unionByName(rows), key)
         # An update is small; the hint gathers it into few files by size.
-        batch.hint("rebalance").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{out}/{name}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(land)
     return _trigger(writer, trigger).start()
 
 
+def landed_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The last whole view and all updates after it, with their ``batch_id``."""
+    names = complete_tables(spark, out)
+    first = max((n for n, name in enumerate(names) if name.endswith(SNAPSHOT)), default=0)
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out}/{name}" for name in names[first:]])
+
+
+def latest_rows(landed: DataFrame, key) -> DataFrame:
+    """The row of every key from its latest batch."""
+    values = [c for c in landed.columns if c not in key]
+    return landed.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*key, "_v.*")
+
+
 def current_rows(spark: SparkSession, out: str, key, schema_of: DataFrame) -> DataFrame:
-    """The latest update of every key across the landed batches."""
-    values = [c for c in schema_of.columns if c not in key]
-    landed = spark.read.parquet(out)
-    latest = landed.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The live view ``out`` as of now: the latest row of every key. Its stream may be running."""
+    return latest_rows(landed_rows(spark, out, schema_of.schema), key).select(*schema_of.columns)
 
 
 def run_live_means(spark, source, out, checkpoint, fields, every, lateness, start=None, end=None):
@@ -78,7 +107,7 @@ def run_live_means(spark, source, out, checkpoint, fields, every, lateness, star
     with :func:`current_rows` whenever needed.
     """
     means = live_bucket_means(stream_points(spark, source), fields, every, lateness, start, end)
-    write_updates(means, out, checkpoint).awaitTermination()
+    write_updates(means, ("bucket",), out, checkpoint).awaitTermination()
     return current_rows(spark, out, ("bucket",), means)
 
 
@@ -110,5 +139,5 @@ def live_device_register(points: DataFrame) -> DataFrame:
 def run_device_register(spark, source, out, checkpoint) -> DataFrame:
     """Runs the device register until the available messages are consumed; returns its rows."""
     register = live_device_register(stream_points(spark, source))
-    write_updates(register, out, checkpoint).awaitTermination()
+    write_updates(register, ("device_id",), out, checkpoint).awaitTermination()
     return current_rows(spark, out, ("device_id",), register)

@@ -82,11 +82,11 @@ def test_lateness_drops_only_in_live_means(spark, scratch):
     source, root = f"{scratch}/landing", f"{scratch}/run"
     _late_messages(spark, [60], 0).write.mode("append").parquet(source)
     means = A.live_bucket_means(A.stream_points(spark, source), ["temperature"], "1 minute", "15 minutes")
-    q = A.write_updates(means, f"{root}/means", f"{root}/means_ckpt")
+    q = A.write_updates(means, ("bucket",), f"{root}/means", f"{root}/means_ckpt")
     q.awaitTermination()
     run_ingest_available(spark, source, f"{root}/store", f"{root}/ckpt")
     _late_messages(spark, [50, 10], 1).write.mode("append").parquet(source)
-    q = A.write_updates(means, f"{root}/means", f"{root}/means_ckpt")
+    q = A.write_updates(means, ("bucket",), f"{root}/means", f"{root}/means_ckpt")
     q.awaitTermination()
     run_ingest_available(spark, source, f"{root}/store", f"{root}/ckpt")
     got = A.current_rows(spark, f"{root}/means", ("bucket",), means)
