@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from pointstream.plans import audit, dashboard, fleet, ingest_jobs, publish_jobs, store_jobs, stream_jobs
+from pointstream.plans import anomalies, audit, dashboard, fleet, ingest_jobs, publish_jobs, store_jobs, stream_jobs
 
 JOBS = {
     name: getattr(module, name)
@@ -36,6 +36,7 @@ JOBS = {
                  "metric_quantiles_approx", "device_bucket_mean", "location_bucket_mean", "device_status",
                  "location_status", "threshold_alerts", "device_hourly_rollup", "out_of_range_readings",
                  "battery_drain", "motion_sessions")),
+        (anomalies, ("sensor_anomalies",)),
         (audit, ("reconcile_store", "lost_offsets", "ingest_latency", "tag_spellings")),
         (publish_jobs, ("publish_readings", "publish_unkeyed_json", "relay_topic")),
         (stream_jobs, ("stream_ingest", "stream_ingest_counts", "stream_reject_messages", "stream_bucket_mean",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from pointstream.plans import audit, audit_sql, dashboard, dashboard_sql, fleet, fleet_sql, ingest_jobs, ingest_sql
+from pointstream.plans import anomalies, anomalies_sql, audit, audit_sql, dashboard, dashboard_sql, fleet, fleet_sql, ingest_jobs, ingest_sql
 from pointstream.plans import publish_jobs, store_jobs, store_sql
 
 CASES = {
@@ -46,6 +46,7 @@ CASES = {
     "lost_offsets": (audit.lost_offsets, audit_sql.LOST_OFFSETS_SQL),
     "ingest_latency": (audit.ingest_latency, audit_sql.INGEST_LATENCY_SQL),
     "motion_sessions": (fleet.motion_sessions, audit_sql.MOTION_SESSIONS_SQL),
+    "sensor_anomalies": (anomalies.sensor_anomalies, anomalies_sql.SENSOR_ANOMALIES_SQL),
     "relay_topic": (publish_jobs.relay_topic, ingest_sql.RELAY_TOPIC_SQL),
 }
 
