@@ -29,6 +29,8 @@ COSINE = 0.95
 CELL_VECTORS = 4096
 # Rows compared at once; bounds a task's memory to a few hundred bytes per vector and row.
 ROWS_PER_STEP = 256
+# Pairs of small nodes compared at once.
+PAIRS_PER_STEP = 1 << 16
 ROUNDING = 1e-9
 TREE_SCHEMA = (
     "cell string, centre array<double>, radius double, ids array<bigint>, copies array<bigint>, vectors binary,"
@@ -77,9 +79,10 @@ class CoverTree:
         far = lambda a, b: 0.0 if b - a == 1 else float(chord(points[a:b] @ points[a]).max())
         return CoverTree(ids[order], copies[order], points, bounds, [np.array([far(a, b) for a, b in zip(c, c[1:])]) for c in bounds])
 
-    def children(self, level: int, node: int) -> tuple[int, int]:
-        """The range of nodes one level down that make up a node."""
-        return tuple(np.searchsorted(self.bounds[level + 1], self.bounds[level][node : node + 2]))
+    def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last (exclusive) of the nodes one level down that make up each node."""
+        below, bounds = self.bounds[level + 1], self.bounds[level]
+        return np.searchsorted(below, bounds[nodes]), np.searchsorted(below, bounds[nodes + 1])
 
 
 class PairLinks:
@@ -97,23 +100,45 @@ class PairLinks:
         """Compares all nodes of two ranges of a level."""
         a, b = self.a, self.b
         starts_b, radii_b = b.bounds[level][slice(*in_b)], b.radii[level][slice(*in_b)]
-        single_b = np.diff(b.bounds[level][in_b[0] : in_b[1] + 1]) == 1
         for first in range(*in_a, ROWS_PER_STEP):
             last = min(first + ROWS_PER_STEP, in_a[1])
-            starts_a = a.bounds[level][first:last]
-            cosines = a.points[starts_a] @ b.points[starts_b].T
-            spread = a.radii[level][first:last, None] + radii_b
-            near = chord(cosines) <= spread + self.reach + ROUNDING
-            single = (np.diff(a.bounds[level][first : last + 1]) == 1)[:, None] & single_b
-            rows, columns = np.nonzero(near & single & (cosines >= self.cosine))
-            self._link(starts_a[rows], starts_b[columns])
-            for i, j in np.argwhere(near & ~single):
-                self._descend(level, first + i, in_b[0] + j, chord(cosines[i, j]) + spread[i, j] <= self.reach - ROUNDING)
-
-    def _descend(self, level: int, i: int, j: int, all_linked: bool) -> None:
-        if not all_linked and level + 1 < len(self.a.radii):
-            self._visit(level + 1, self.a.children(level, i), self.b.children(level, j))
-            return
+            cosines = a.points[a.bounds[level][first:last]] @ b.points[starts_b].T
+            rows, columns = np.nonzero(chord(cosines) <= a.radii[level][first:last, None] + radii_b + self.reach + ROUNDING)
+            self._meet(level, first + rows, in_b[0] + columns, cosines[rows, columns])
+
+    def _meet(self, level: int, i: np.ndarray, j: np.ndarray, cosines: np.ndarray) -> None:
+        """Links, drops or descends into pairs of nodes, given with the cosines of their centres."""
+        a, b = self.a, self.b
+        distance, spread = chord(cosines), a.radii[level][i] + b.radii[level][j]
+        starts_a, starts_b = a.bounds[level][i], b.bounds[level][j]
+        single = (a.bounds[level][i + 1] - starts_a == 1) & (b.bounds[level][j + 1] - starts_b == 1)
+        linked = single & (cosines >= self.cosine)
+        self._link(starts_a[linked], starts_b[linked])
+        open_ = ~single & (distance <= spread + self.reach + ROUNDING)
+        whole = open_ & ((distance + spread <= self.reach - ROUNDING) | (level + 1 == len(a.radii)))
+        for pair in zip(i[whole], j[whole]):
+            self._compare(level, *pair)
+        if (deeper := open_ & ~whole).any():
+            self._descend(level, i[deeper], j[deeper])
+
+    def _descend(self, level: int, i: np.ndarray, j: np.ndarray) -> None:
+        """Compares the children of each pair of nodes, those of many small pairs at once."""
+        (a0, a1), (b0, b1) = self.a.children(level, i), self.b.children(level, j)
+        sizes = (a1 - a0) * (b1 - b0)
+        for n in np.flatnonzero(sizes > PAIRS_PER_STEP // 16):
+            self._visit(level + 1, (a0[n], a1[n]), (b0[n], b1[n]))
+        small = np.flatnonzero(sizes <= PAIRS_PER_STEP // 16)
+        steps = np.cumsum(sizes[small]) // PAIRS_PER_STEP
+        for some in np.split(small, np.flatnonzero(np.diff(steps)) + 1):
+            pair = np.repeat(some, sizes[some])
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some])
+            down, across = np.divmod(place, (b1 - b0)[pair])
+            i, j = a0[pair] + down, b0[pair] + across
+            points_a, points_b = self.a.points[self.a.bounds[level + 1][i]], self.b.points[self.b.bounds[level + 1][j]]
+            self._meet(level + 1, i, j, np.einsum("ij,ij->i", points_a, points_b))
+
+    def _compare(self, level: int, i: int, j: int) -> None:
+        """Compares all members of two nodes."""
         (a0, a1), (b0, b1) = self.a.bounds[level][i : i + 2], self.b.bounds[level][j : j + 2]
         for start in range(a0, a1, ROWS_PER_STEP):
             end = min(start + ROWS_PER_STEP, a1)
@@ -123,6 +148,8 @@ class PairLinks:
     def _link(self, i: np.ndarray, j: np.ndarray) -> None:
         if self.same:
             i, j = i[i != j], j[i != j]
+        if not len(i):
+            return
         np.add.at(self.counts, i, self.b.copies[j])
         if not self.same:
             np.add.at(self.counts, self.shift + j, self.a.copies[i])
