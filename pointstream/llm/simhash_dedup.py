@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.llm.components import connected_components
-from pointstream.llm.tables import id_key, id_value, stored
+from pointstream.llm.tables import id_key, id_value, stored, text_hash
 
 HASH_SEED = 42
 # Shingle hashes whose bits are counted at once; bounds the memory a very long text takes.
@@ -39,7 +39,7 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``id`` (see :func:`id_key`) and ``fingerprint`` (the 64 bits as BIGINT) of every document."""
+    """``id`` (see :func:`id_key`), ``text_hash`` and ``fingerprint`` (the 64 bits as BIGINT) of every document."""
 
     @F.pandas_udf("bigint")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             values = np.fromiter((simhash(t, shingle) for t in texts), dtype=np.uint64, count=len(texts))
             yield pd.Series(values.view(np.int64))
 
-    return docs.select(id_key("doc_id").alias("id"), fingerprint("text").alias("fingerprint"))
+    return docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), fingerprint("text").alias("fingerprint"))
 
 
 def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
@@ -71,6 +71,16 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).select("a", "b").distinct()
 
 
+def fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with its group's ``first`` document: the smallest (``id``, ``text_hash``)."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct("id", "text_hash")).alias("first")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = stored(grouped, "grouped-fingerprints")
+    firsts = stored(grouped.groupBy("component").agg(F.min("first").alias("first")), "group-firsts")
+    return grouped.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Groups of documents whose fingerprints are linked, directly or through others.
 
@@ -82,29 +92,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     ``doc_id`` are kept. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    links = fingerprint_links(distinct, radius)
-    for side in ("a", "b"):
-        first = distinct.select(F.col("fingerprint").alias(side), F.col("first").alias(f"{side}_first"))
-        links = links.join(first, side)
-    groups = connected_components(links.select(F.col("a_first").alias("a"), F.col("b_first").alias("b")))
-    of_print = distinct.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component")
-    )
-    return prints.join(of_print, "fingerprint").select(
+    return prints.join(fingerprint_groups(prints, radius), "fingerprint").select(
         id_value("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        id_value("component").alias("component_id"),
+        id_value("first.id").alias("component_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of every near-duplicate group.
+    """Keeps one document of every near-duplicate group: the one with the smallest ``doc_id``.
 
-    All columns of ``docs`` are returned. Repeated rows of a kept ``doc_id``
-    are reduced to one.
+    All columns of ``docs`` are returned. Different texts are different
+    documents, also when they share a ``doc_id`` or have none; of equal
+    ``doc_id``, the smallest hash of the text decides.
     """
-    kept = near_duplicate_groups(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = kept.select(id_key("doc_id").alias("key")).distinct()
-    rows = docs.select(id_key("doc_id").alias("key"), F.struct("*").alias("row"))
-    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    kept = fingerprint_groups(prints, radius).select("first.*").distinct()
+    rows = docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(kept, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -30,3 +30,8 @@ def id_key(column: str) -> Column:
 def id_value(column: str) -> Column:
     """Undoes :func:`id_key`."""
     return F.nullif(F.col(column), F.lit(NO_ID))
+
+
+def text_hash(column: str = "text") -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.xxhash64(column)

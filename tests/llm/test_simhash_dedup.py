@@ -89,3 +89,27 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
     assert drop_near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_texts_that_share_an_id_or_have_none_are_documents_of_their_own(documents):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(50)) for _ in range(6)]
+    docs = documents([(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4]), (9, texts[5])])
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted(texts)
+
+
+def test_groups_do_not_fuse_through_documents_without_an_id(documents):
+    rng = random.Random(4)
+
+    def near_pair():
+        """Two texts whose fingerprints differ in one or two bits."""
+        words = [f"w{rng.randrange(500)}" for _ in range(400)]
+        text = " ".join(words)
+        changed = (" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(400))
+        return text, next(t for t in changed if 0 < (simhash(t, 3) ^ simhash(text, 3)).bit_count() <= 2)
+
+    (a, near_a), (b, near_b) = near_pair(), near_pair()
+    docs = documents([(20, a), (None, near_a), (30, b), (None, near_b)])
+    got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_groups(docs).collect())
+    assert got == [(0, 20), (0, 30), (20, 20), (30, 30)]
+    assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {20, 30}
