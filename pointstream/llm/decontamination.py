@@ -17,13 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointstream.llm.tables import id_key, id_value, stored
+from pointstream.llm.tables import id_key, id_value, stored, text_hash
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Bits in which fingerprints may differ. At a similarity of 0.8 about ten of 64
 # bits differ, and more than fifteen hardly ever.
 RADIUS = 15
+# Columns that tell documents apart: an id can be missing or shared by different texts.
+DOCUMENT = ["doc", "text_hash"]
 
 # Weighted (multiset) Jaccard similarity of two hash lists: a shingle's weight is how often it occurs.
 WEIGHTED_SIMILARITY_SQL = """
@@ -63,36 +65,24 @@ def with_blocks(df: DataFrame, radius: int) -> DataFrame:
     return df.select("*", F.inline(F.array(*parts)))
 
 
-def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, shingle: int = SHINGLE_WORDS, similarity: float = SIMILARITY, radius: int = RADIUS
-) -> DataFrame:
-    """Pairs of a document and a benchmark item that it repeats.
-
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. Returns ``doc_id``, ``item_id``, ``similarity`` of the best window
-    and its place, ``first_word`` (from 0) and ``n_words``.
-
-    Case, punctuation and white space do not count. NULL, empty and shorter
-    texts than a shingle match nothing. A NULL id is an id like any other. An
-    item's repeated rows with the same text count once; of equally similar
-    windows the first is given. Other columns are ignored.
-    """
+def document_matches(docs: DataFrame, benchmark: DataFrame, shingle: int, similarity: float, radius: int) -> DataFrame:
+    """The best window of every document and item that match, by the document's id key and text hash."""
     items = benchmark.select(id_key("item_id").alias("item"), words_of().alias("words")).distinct()
     items = items.select("item", F.size("words").alias("item_words"), shingles_of("words", shingle).alias("hashes")).where("size(hashes) > 0")
     items = stored(items.withColumn("print", F.expr(SIMHASH_SQL)), "benchmark-items")
     seeds = stored(items.select("item_words", F.posexplode("hashes").alias("place", "hash")).distinct(), "benchmark-shingles")
 
-    texts = docs.select(id_key("doc_id").alias("doc"), words_of().alias("words"))
+    texts = docs.select(id_key("doc_id").alias("doc"), text_hash().alias("text_hash"), words_of().alias("words"))
     # The outer form of explode: for the plain one, Spark would filter out empty lists first,
     # and work out the shingles a second time for that.
-    texts = texts.select("doc", F.size("words").alias("doc_words"), shingles_of("words", shingle).alias("hashes"))
-    shared = texts.select("doc", "doc_words", F.posexplode_outer("hashes").alias("pos", "hash")).join(seeds, "hash")
+    texts = texts.select(*DOCUMENT, F.size("words").alias("doc_words"), shingles_of("words", shingle).alias("hashes"))
+    shared = texts.select(*DOCUMENT, "doc_words", F.posexplode_outer("hashes").alias("pos", "hash")).join(seeds, "hash")
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("place"), F.col("doc_words") - F.col("item_words")))
-    windows = shared.select("doc", F.struct(start.alias("start"), "item_words").alias("window")).distinct()
-    windows = stored(windows.groupBy("doc").agg(F.collect_list("window").alias("windows")), "benchmark-windows")
+    windows = shared.select(*DOCUMENT, F.struct(start.alias("start"), "item_words").alias("window")).distinct()
+    windows = stored(windows.groupBy(*DOCUMENT).agg(F.collect_list("window").alias("windows")), "benchmark-windows")
 
     cut = F.expr(f"transform(windows, w -> struct(w.start, w.item_words, slice(hashes, w.start + 1, w.item_words - {shingle - 1}) as hashes))")
-    placed = texts.join(windows, "doc").select("doc", F.explode_outer(cut).alias("w")).select("doc", "w.*")
+    placed = texts.join(windows, DOCUMENT).select(*DOCUMENT, F.explode_outer(cut).alias("w")).select(*DOCUMENT, "w.*")
     prints = with_blocks(placed.withColumn("print", F.expr(SIMHASH_SQL)), radius)
     of_items = with_blocks(items, radius).select("item", "item_words", "block", "bits", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"))
     differ = F.col("print").bitwiseXOR(F.col("item_print"))
@@ -101,8 +91,25 @@ def benchmark_matches(
     close = prints.join(of_items, ["item_words", "block", "bits"]).where((F.bit_count(differ) <= radius) & (F.col("block") == first))
     verified = close.withColumn("similarity", F.expr(WEIGHTED_SIMILARITY_SQL)).where(F.col("similarity") >= similarity)
     best = F.max_by(F.struct("start", "item_words"), F.struct("similarity", -F.col("start"))).alias("best")
-    found = verified.groupBy("doc", "item").agg(F.max("similarity").alias("similarity"), best)
-    return found.select(
+    return verified.groupBy(*DOCUMENT, "item").agg(F.max("similarity").alias("similarity"), best)
+
+
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, shingle: int = SHINGLE_WORDS, similarity: float = SIMILARITY, radius: int = RADIUS
+) -> DataFrame:
+    """Pairs of a document and a benchmark item that it repeats.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
+    ``text``. Returns ``doc_id``, ``item_id``, ``similarity`` of the best window
+    and its place, ``first_word`` (from 0) and ``n_words``.
+
+    Case, punctuation and white space do not count. NULL, empty and shorter
+    texts than a shingle match nothing. A NULL id is an id like any other. An
+    item's repeated rows with the same text count once; of equally similar
+    windows the first is given. Different texts that share a ``doc_id`` are
+    matched each on its own. Other columns are ignored.
+    """
+    return document_matches(docs, benchmark, shingle, similarity, radius).select(
         id_value("doc").alias("doc_id"),
         id_value("item").alias("item_id"),
         "similarity",
@@ -113,6 +120,6 @@ def benchmark_matches(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that repeat no benchmark item."""
-    found = stored(benchmark_matches(docs, benchmark).select(id_key("doc_id").alias("key")).distinct(), "contaminated")
-    rows = docs.select(id_key("doc_id").alias("key"), F.struct("*").alias("row"))
-    return rows.join(found, "key", "left_anti").select("row.*")
+    found = document_matches(docs, benchmark, SHINGLE_WORDS, SIMILARITY, RADIUS).select(*DOCUMENT).distinct()
+    rows = docs.select(id_key("doc_id").alias("doc"), text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(stored(found, "contaminated"), DOCUMENT, "left_anti").select("row.*")
