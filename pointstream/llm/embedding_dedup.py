@@ -252,18 +252,20 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE, cell_v
     sound = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
     rows = embeddings.select(id_key("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = stored(rows.withColumn("vector", F.expr(f"if({sound}, vector, NULL)")), "vectors")
-    # Equal vectors are one point with a number of copies.
-    points = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    points = stored(points, "distinct-vectors")
+    # Equal vectors are one point with a number of copies. Points get ids of their own, as a vec_id can be missing or shared.
+    points = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    points = stored(points.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
     length = points.agg(F.max(F.size("vector"))).first()[0]
     schema = "id bigint, links bigint, other bigint"
     links = vector_links(points, length, cosine, cell_vectors) if length else embeddings.sparkSession.createDataFrame([], schema)
     links = stored(links, "vector-links")
 
-    groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")
+    smallest = groups.join(points.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("smallest"))
+    groups = groups.join(stored(smallest, "group-firsts"), "component").select("id", "smallest")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = points.join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
+    found = points.join(counts, "id", "left").join(groups, "id", "left").select(
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first").alias("component")
     )
     grouped = rows.join(found, "vector", "left").withColumn("component", F.coalesce("component", "id"))
     result = grouped.select(

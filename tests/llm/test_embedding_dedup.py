@@ -42,3 +42,10 @@ def test_odd_tables(spark):
     same = "Row(vec_id=None, n_links=2, component_id=3, kept=False)"
     alone = [f"Row(vec_id={n}, n_links=0, component_id={n}, kept=True)" for n in (1, 4, 5)]
     assert got == sorted([same, same, "Row(vec_id=3, n_links=2, component_id=3, kept=True)", *alone])
+
+
+def test_groups_do_not_fuse_through_vectors_without_an_id(spark):
+    rows = [(20, [1.0, 0.0, 0.0]), (None, [1.0, 0.1, 0.0]), (30, [0.0, 0.0, 1.0]), (None, [0.0, 0.1, 1.0]), (7, [0.0, 1.0, 0.0]), (7, [-1.0, 0.0, 0.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    linked = [(0, 1, 20, False), (0, 1, 30, False), (20, 1, 20, True), (30, 1, 30, True)]
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in got) == sorted([*linked, (7, 0, 7, True), (7, 0, 7, True)])
