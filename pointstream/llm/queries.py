@@ -100,7 +100,7 @@ def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that documents repeat from others, with their places in the original texts."""
-    return repeated_passages(table(spark, tables, "documents"))
+    return repeated_passages(table(spark, tables, "documents")).drop("text_hash")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:

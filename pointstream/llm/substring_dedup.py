@@ -1,40 +1,101 @@
-"""Repeated passages across documents, found by hashing sentences and lines.
+"""Repeated passages across documents, found by hashing sentences, lines and runs of words.
 
-Texts are cut into units at line ends and after sentences. Units with the same
-normalised text share a digest; the earliest document and place keeps it. Runs of
-repeated units in a document that add up to a passage are removed, while single
-repeated phrases stay.
+A passage is a run of words that the texts have at an earlier place already, either
+as one run of at least :data:`PASSAGE_WORDS` words, wherever it starts and ends, or
+as neighbouring whole sentences and lines that add up to as many. The earliest
+document and place keeps it; shorter repeats stay.
+
+Hashing every run of words of every text would take many times the room of the
+texts. So short marker runs are picked first, by their hashes, such that every
+passage holds one and equal passages hold the same. Only around markers that
+occur twice are all runs of passage length compared.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointstream.llm.tables import id_key, id_value, stored
+from pointstream.llm.tables import id_key, id_value, stored, text_hash
 
-# Words that a run of repeated units must have to count as a passage.
+# Words that a repeated run must have to count as a passage.
 PASSAGE_WORDS = 20
+# Words of a marker; shorter ones are fewer, but occur twice by chance more often.
+MARKER_WORDS = 8
 UNIT = re.compile(r"[^\n]*?(?:[.!?](?=\s)|$)|[^\n]+", re.MULTILINE)
+WORD = re.compile(r"\S+")
+# An odd number and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
+DOCUMENT = ["id", "text_hash"]
+PIECE_SCHEMA = "id bigint, text_hash bigint, word int, to_word int, start int, end int, high bigint, low bigint"
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to n - 1, modulo 2**64."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]), dtype=np.uint64)
+
 
+class WordHashes:
+    """128-bit hashes of any runs of a text's words, in which case and white space do not count."""
 
-def text_units(text: str | None) -> list[tuple[int, int, int, bytes]]:
-    """Start, end, number of words and digest of every unit with a word in it.
+    def __init__(self, text: str):
+        words = text.lower().split()
+        self.n = len(words)
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), dtype="<u8").reshape(-1, 2)
+        self.sums = np.zeros((self.n + 1, 2), np.uint64)
+        np.cumsum(hashes * powers(BASE, self.n)[: self.n, None], axis=0, dtype=np.uint64, out=self.sums[1:])
+        self.back = powers(INVERSE, self.n + 1)
 
-    Case and white space do not count for the digest; offsets are those of the
-    text itself, in code points, with the end exclusive.
+    def runs(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Two BIGINT columns with the hashes of the runs of words from ``first`` to before ``last``."""
+        return ((self.sums[last] - self.sums[first]) * self.back[first, None]).view(np.int64)
+
+
+def text_units(text: str) -> np.ndarray:
+    """Number of the first word and of the one after the last, start and end of every unit with a word in it.
+
+    Offsets are those of the text itself, in code points, with the end exclusive.
     """
-    units = []
-    for found in UNIT.finditer(text or ""):
-        if words := found[0].lower().split():
-            start = found.start() + len(found[0]) - len(found[0].lstrip())
-            units.append((start, found.end(), len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
-    return units
+    units, word = [], 0
+    for found in UNIT.finditer(text):
+        if n := len(found[0].split()):
+            units.append((word, word + n, found.end() - len(found[0].lstrip()), found.end()))
+            word += n
+    return np.array(units, dtype=np.int64).reshape(-1, 4)
+
+
+def markers(hashes: WordHashes, passage_words: int) -> np.ndarray:
+    """First words of the markers: of each run of passage length, the short run in it with the lowest hash."""
+    size = min(MARKER_WORDS, passage_words)
+    if hashes.n < passage_words:
+        return np.zeros(0, np.int64)
+    first = np.arange(hashes.n - size + 1)
+    low = np.lib.stride_tricks.sliding_window_view(hashes.runs(first, first + size)[:, 0], passage_words - size + 1)
+    return np.unique(low.argmin(axis=1) + np.arange(len(low)))
+
+
+def table_of(pieces: list[tuple]) -> pd.DataFrame:
+    """Rows of :data:`PIECE_SCHEMA` from (id, text hash, spans, hashes) of many texts."""
+    spans = np.concatenate([np.zeros((0, 6), np.int64), *(np.hstack([s, h]) for _, _, s, h in pieces)])
+    counts = [len(s) for _, _, s, _ in pieces]
+    keys = {name: np.repeat(np.array([p[n] for p in pieces], np.int64), counts) for n, name in enumerate(DOCUMENT)}
+    return pd.DataFrame(keys | dict(zip(["word", "to_word", "start", "end", "high", "low"], spans.T)))
+
+
+def repeats(pieces: DataFrame, name: str) -> DataFrame:
+    """The pieces whose hash occurs at several places, with the ``first`` of these places."""
+    place = F.struct(*DOCUMENT, "word")
+    firsts = pieces.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Stored, so that the join stands alone and Spark can split the rows of a very common piece.
+    firsts = stored(firsts.select("high", "low", "first"), f"{name}-firsts")
+    return pieces.join(firsts, ["high", "low"]).withColumn("later", place > F.col("first")).drop("high", "low")
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -42,36 +103,63 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     ``docs`` has ``doc_id`` and ``text``; documents rank by ``doc_id``, NULL last. Returns
     one row per passage to remove: ``doc_id``, ``start`` and ``end`` in the original
-    text (code points, end exclusive), ``n_words`` and ``first_doc_id``, the document
-    that keeps the passage's first unit. Rows that repeat a ``doc_id`` are taken
-    as one document given several times: only their first text is searched in
-    full, so use distinct ids. NULL, empty and blank texts have no passages.
+    text (code points, end exclusive), ``n_words``, ``first_doc_id``, the document
+    that keeps the passage's first words, and ``text_hash``, which tells texts
+    apart that share a ``doc_id`` or have none. Rows with the same ``doc_id`` and
+    text are one document given several times. NULL, empty and blank texts have
+    no passages.
     """
+    texts = docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), "text")
 
-    def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def units_and_markers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pieces = []
+            for i, key, text in batch.itertuples(index=False):
+                hashes, units = WordHashes(text), text_units(text)
+                pieces.append((i, key, units, hashes.runs(units[:, 0], units[:, 1])))
+                first = markers(hashes, passage_words)
+                last = first + min(MARKER_WORDS, passage_words)
+                # Markers have no offsets.
+                pieces.append((i, key, np.stack([first, last, first * 0 - 1, first * 0 - 1], axis=1), hashes.runs(first, last)))
+            yield table_of(pieces)
+
+    def runs_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, n, *unit) for i, text in zip(batch["id"], batch["text"]) for n, unit in enumerate(text_units(text))]
-            yield pd.DataFrame(rows, columns=["id", "unit", "start", "end", "words", "digest"])
-
-    schema = "id bigint, unit int, start int, end int, words int, digest binary"
-    every = stored(docs.select(id_key("doc_id").alias("id"), "text").mapInPandas(units, schema), "text-units")
-    place = F.struct("id", "unit")
-    firsts = every.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    # Stored, so that the join stands alone and Spark can split the rows of a very common unit.
-    firsts = stored(firsts.select("digest", "first"), "repeated-units")
-    repeats = every.join(firsts, "digest").where(place > F.col("first"))
-    # Neighbouring repeated units share the difference between their number and their rank.
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
-    passages = repeats.withColumn("run", run).groupBy("id", "run")
-    found = passages.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min_by("first.id", "unit").alias("keeper"))
+            pieces = []
+            for i, key, text, marked in batch[[*DOCUMENT, "text", "marked"]].itertuples(index=False):
+                hashes, offsets = WordHashes(text), np.array([w.span() for w in WORD.finditer(text)])
+                first = np.unique(np.asarray(marked)[:, None] - np.arange(max(passage_words - MARKER_WORDS, 0) + 1))
+                first = first[(first >= 0) & (first + passage_words <= hashes.n)].astype(np.int64)
+                last = first + passage_words
+                pieces.append((i, key, np.stack([first, last, offsets[first, 0], offsets[last - 1, 1]], axis=1), hashes.runs(first, last)))
+            yield table_of(pieces)
+
+    some = texts.where("text IS NOT NULL")
+    pieces = stored(some.mapInPandas(units_and_markers, PIECE_SCHEMA), "text-pieces")
+    known = stored(repeats(pieces, "text-pieces"), "repeated-pieces")
+    marked = stored(known.where("start < 0").groupBy(*DOCUMENT).agg(F.collect_set("word").alias("marked")), "repeated-markers")
+    runs = stored(some.join(marked, DOCUMENT).mapInPandas(runs_around, PIECE_SCHEMA), "word-runs")
+    spans = known.where("start >= 0").unionByName(repeats(runs, "word-runs")).where("later")
+
+    # Spans that overlap or touch are one passage.
+    ordered = Window.partitionBy(*DOCUMENT).orderBy("word", "to_word")
+    reach = F.max("to_word").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("opens", F.coalesce(F.col("word") > reach, F.lit(True)).cast("int"))
+    spans = spans.withColumn("passage", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    found = spans.groupBy(*DOCUMENT, "passage").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max("to_word") - F.min("word")).cast("bigint").alias("n_words"),
+        F.min(F.struct("word", "first.id")).alias("keeper"),
+    )
     return found.where(F.col("n_words") >= passage_words).select(
-        id_value("id").alias("doc_id"), "start", "end", "n_words", id_value("keeper").alias("first_doc_id")
+        id_value("id").alias("doc_id"), "start", "end", "n_words", id_value("keeper.id").alias("first_doc_id"), "text_hash"
     )
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, without the given passages in ``text``."""
-    cuts = passages.groupBy(id_key("doc_id").alias("key")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts = passages.groupBy(id_key("doc_id").alias("key"), "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, cuts: pd.Series) -> pd.Series:
@@ -83,6 +171,6 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    rows = docs.select(id_key("doc_id").alias("key"), F.struct("*").alias("row")).join(cuts, "key", "left")
+    rows = docs.select(id_key("doc_id").alias("key"), text_hash().alias("text_hash"), F.struct("*").alias("row")).join(cuts, ["key", "text_hash"], "left")
     cut = rows.withColumn("row", F.col("row").withField("text", F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(without("row.text", "cuts"))))
     return cut.select("row.*")

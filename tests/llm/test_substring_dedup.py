@@ -45,3 +45,19 @@ def test_odd_rows(documents):
     assert repeated_passages(documents([])).count() == 0
     kept = {r.doc_id: r.text for r in cut_passages(docs, repeated_passages(docs)).collect()}
     assert kept[1] is None and kept[2] == "" and kept[None] == " " and kept[4] == text[:32] + " "
+
+
+def test_passages_cut_at_any_word_are_found_in_full(documents):
+    rng = random.Random(2)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, planted = [], {}
+    for n in range(100):
+        passage = some(rng.randrange(20, 60))
+        for at in range(9, len(passage), 15):
+            passage[at] += "."
+        for i in (n, 100 + n):
+            before = " ".join(some(12)) + " "
+            rows.append((i, before + " ".join(passage + some(12))))
+            planted[i] = (len(before), len(before) + len(" ".join(passage)), len(passage), n)
+    got = {r.doc_id: (r.start, r.end, r.n_words, r.first_doc_id) for r in repeated_passages(documents(rows)).collect()}
+    assert got == {i: p for i, p in planted.items() if i >= 100}
