@@ -61,3 +61,14 @@ def test_passages_cut_at_any_word_are_found_in_full(documents):
             planted[i] = (len(before), len(before) + len(" ".join(passage)), len(passage), n)
     got = {r.doc_id: (r.start, r.end, r.n_words, r.first_doc_id) for r in repeated_passages(documents(rows)).collect()}
     assert got == {i: p for i, p in planted.items() if i >= 100}
+
+
+def test_repeated_rows_and_texts_without_an_id_have_whole_passages(documents):
+    rng = random.Random(6)
+    passage = " ".join(sentences(rng, 12))
+    texts = [f"{' '.join(sentences(rng, 3))} {passage} {' '.join(sentences(rng, 3))}" for _ in range(5)]
+    docs = documents(list(zip([1, 5, 5, None, None, 5], [*texts, texts[1]])))
+    found = repeated_passages(docs)
+    assert sorted((r.doc_id or 0, r.end - r.start, r.first_doc_id) for r in found.collect()) == [(i, len(passage), 1) for i in (0, 0, 5, 5)]
+    cut = [r.text for r in cut_passages(docs, found).collect()]
+    assert sorted(cut) == sorted([texts[0], *(t.replace(passage, "") for t in [*texts[1:], texts[1]])])
