@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointstream.llm.centroid_clusters import assign_clusters, fit_centroids
 from pointstream.llm.chat_format import render_chats
 from pointstream.llm.decontamination import benchmark_matches
 from pointstream.llm.embedding_dedup import near_duplicate_vectors
+from pointstream.llm.integer_vectors import first_vectors, integer_vectors
 from pointstream.llm.line_dedup import dedup_lines, new_line_index
 from pointstream.llm.packing import default_tokenizer, pack_documents
+from pointstream.llm.piece_tokenizer import default_model, encode_documents
 from pointstream.llm.quality import KEEP_SCORE, fit_quality_model, quality_score
 from pointstream.llm.secret_scan import scan_versions
 from pointstream.llm.simhash_dedup import near_duplicate_groups
 from pointstream.llm.substring_dedup import repeated_passages
+from pointstream.llm.tables import stored
 from pointstream.llm.url_filter import judge_urls
+from pointstream.llm.vector_codes import compress_vectors
 from pointstream.session import run_dir
 
 # Batches in which a whole table enters an empty line index.
 LINE_BATCHES = 4
+# Embedding components are rounded down to multiples of one over the scale.
+CODE_SCALE = 4096
+CLUSTER_SCALE = 256
+CLUSTER_LENGTH = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -106,3 +120,40 @@ def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every embedding, whatever its label."""
     return near_duplicate_vectors(table(spark, tables, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document encodes into pieces, with digests of its ids and of the text decoded from them."""
+    coded = encode_documents(table(spark, tables, "documents"), default_model())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def numbers_sha256(numbers: np.ndarray) -> str:
+    """The SHA-256 of all numbers in order, comma-joined."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A short code for every embedding, with its error, that of its label, and a digest of the codebooks."""
+    points = integer_vectors(table(spark, tables, "embeddings"), "embedding", CODE_SCALE)
+    coded, books = compress_vectors(points, F.col("row.vec_id"))
+    coded = stored(coded.select("row.vec_id", "row.label", "codes", "error"), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(numbers_sha256(books)).alias("codebooks_sha256")
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, with how tight the clusters are and a digest of each centroid."""
+    points = integer_vectors(table(spark, tables, "embeddings"), "embedding", CLUSTER_SCALE, CLUSTER_LENGTH)
+    points = stored(points.select(F.struct("row.vec_id").alias("row"), "vector"), "cluster-points")
+    order = F.sha2(F.concat(F.lit("2:"), F.col("row.vec_id").cast("string")), 256)
+    centroids = fit_centroids(points, first_vectors(points, CLUSTERS, CLUSTER_LENGTH, order), CLUSTER_ROUNDS)
+    placed = stored(assign_clusters(points, centroids).select("row.vec_id", "cluster", "distance"), "clustered-vectors")
+    inertia = {r.cluster: r.inertia for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = [(n, own, sum(inertia.values()), numbers_sha256(centroids[n])) for n, own in inertia.items()]
+    clusters = spark.createDataFrame(clusters, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return placed.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
