@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.llm.tables import stored
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,7 +35,7 @@ DOCUMENTS_PER_STEP = 256
 
 def without_mark(chunk: str) -> str:
     """The chunk without a full stop or comma after its last letter."""
-    return chunk[:-1] if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha() else chunk
+    return chunk[:-1] if chunk.endswith((".", ",")) and chunk[-2:-1].isalpha() else chunk
 
 
 class ChunkTokenizer:
@@ -53,20 +57,28 @@ class ChunkTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*split))
-        known = self.known
-        return [np.frombuffer(b"".join([known[c] for c in chunks]), "<u4") for chunks in split]
-
-    def _learn(self, chunks: set[str]) -> None:
         if len(self.known) > CACHED_CHUNKS:
             self.known, self.older = {}, self.known
+        if missing := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
+            self._learn(missing)
+        ids_of = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, chunks)), "<u4") for chunks in split]
+
+    def _learn(self, missing: set[str]) -> None:
         known, older = self.known, self.older
-        known.update((c, older[c]) for c in chunks - known.keys() if c in older)
-        missing = chunks - known.keys()
-        new = list({part for c in missing for part in (without_mark(c), c[-1:])} - known.keys())
+        marked, new = [], set()
+        for chunk in missing:
+            if ids := older.get(chunk):
+                known[chunk] = ids
+            elif (word := without_mark(chunk)) is chunk:
+                new.add(chunk)
+            else:
+                marked.append((chunk, word, chunk[-1]))
+                new.update(part for part in (word, chunk[-1]) if part not in known)
+        new = list(new)
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((c, np.array(f.ids, "<u4").tobytes()) for c, f in zip(new, found))
-        known.update((c, known[without_mark(c)] + known[c[-1]]) for c in missing if without_mark(c) != c)
+        known.update(zip(new, [array("I", f.ids).tobytes() for f in found]))
+        known.update([(chunk, known[word] + known[mark]) for chunk, word, mark in marked])
 
 
 @lru_cache(maxsize=1)
@@ -176,7 +188,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKEN
     result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return best_fit(token_pieces(docs, tokenizer, length, with_ids), math.ceil(size / TEXT_BYTES_PER_TASK) or 1, length)
+    tasks = math.ceil(size / TEXT_BYTES_PER_TASK) or 1
+    pieces = token_pieces(docs, tokenizer, length, with_ids)
+    if not with_ids:
+        return best_fit(pieces, tasks, length)
+    # Places depend on lengths alone, so the ids stay where they are until each piece has its place.
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    places = best_fit(pieces.drop("ids", "start"), tasks, length).select("key", "sequence_id", "offset")
+    return pieces.join(stored(places, "piece-places"), "key").drop("key")
 
 
 def default_tokenizer() -> str:
