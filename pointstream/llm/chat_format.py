@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from pointstream.llm.tables import id_key, id_value, stored
+from pointstream.llm.tables import NO_ID, id_key, id_value, stored
 
 TURN_TEMPLATE = "<|{role}|>\n{text}\n"
 END_OF_CHAT = "<|end|>"
@@ -40,21 +40,23 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered
     by ``turn``, then role and text; exactly repeated rows count once. A NULL
-    role or text is read as an empty one, a NULL turn comes first, and rows with
-    a NULL ``conv_id`` form one conversation. Of equal conversations the smallest
+    role or text is read as an empty one, a NULL turn comes first, and each row
+    without a ``conv_id`` is a conversation of its own. Of equal conversations the smallest
     ``conv_id`` stays. Returns ``conv_id`` and ``turns``, an array of ``role`` and ``text``.
     """
     clean = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     turns = conversations.select(id_key("conv_id").alias("conv"), F.struct("turn", clean("role"), clean("text")).alias("said"))
-    whole = turns.groupBy("conv").agg(F.array_sort(F.collect_set("said")).alias("turns"))
-    digests = F.transform("turns", lambda t: F.sha2(F.concat_ws("\n", t.role, t.text), 256))
+    # Nothing tells which rows without an id belong together, and they could be too many for one group.
+    turns = turns.withColumn("lone", F.when(F.col("conv") == NO_ID, F.sha2(F.to_json("said"), 256)))
+    whole = turns.groupBy("conv", "lone").agg(F.array_sort(F.collect_set("said")).alias("turns"))
+    digests = F.transform("turns", lambda t: F.concat(F.sha2(t.role, 256), F.sha2(t.text, 256)))
     whole = stored(whole.select("conv", "turns", rolling_hashes(digests).alias("hashes")), "conversations")
 
     longer = whole.select(F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - 1)).alias("last")).distinct()
-    different = whole.groupBy(F.element_at("hashes", -1).alias("last")).agg(F.min("conv").alias("conv"))
-    kept = different.join(longer, "last", "left_anti").select("conv")
+    whole = whole.withColumn("last", F.element_at("hashes", -1))
+    kept = whole.groupBy("last").agg(F.min("conv").alias("conv")).join(longer, "last", "left_anti")
     said = F.transform("turns", lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    return whole.join(kept, "conv").select(id_value("conv").alias("conv_id"), said.alias("turns"))
+    return whole.join(kept, ["conv", "last"]).select(id_value("conv").alias("conv_id"), said.alias("turns"))
 
 
 def render_chats(conversations: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def document_matches(docs: DataFrame, benchmark: DataFrame, shingle: int, simila
     items = benchmark.select(id_key("item_id").alias("item"), words_of().alias("words")).distinct()
     items = items.select("item", F.size("words").alias("item_words"), shingles_of("words", shingle).alias("hashes")).where("size(hashes) > 0")
     items = stored(items.withColumn("print", F.expr(SIMHASH_SQL)), "benchmark-items")
-    seeds = stored(items.select("item_words", F.posexplode("hashes").alias("place", "hash")).distinct(), "benchmark-shingles")
+    seeds = stored(items.select("item", "item_words", F.posexplode("hashes").alias("place", "hash")).distinct(), "benchmark-shingles")
 
     texts = docs.select(id_key("doc_id").alias("doc"), text_hash().alias("text_hash"), words_of().alias("words"))
     # The outer form of explode: for the plain one, Spark would filter out empty lists first,
@@ -79,17 +79,19 @@ def document_matches(docs: DataFrame, benchmark: DataFrame, shingle: int, simila
     texts = texts.select(*DOCUMENT, F.size("words").alias("doc_words"), shingles_of("words", shingle).alias("hashes"))
     shared = texts.select(*DOCUMENT, "doc_words", F.posexplode_outer("hashes").alias("pos", "hash")).join(seeds, "hash")
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("place"), F.col("doc_words") - F.col("item_words")))
-    windows = shared.select(*DOCUMENT, F.struct(start.alias("start"), "item_words").alias("window")).distinct()
-    windows = stored(windows.groupBy(*DOCUMENT).agg(F.collect_list("window").alias("windows")), "benchmark-windows")
+    # Each window goes with the items that it shares a shingle with, and meets no others.
+    windows = shared.groupBy(*DOCUMENT, start.alias("start"), "item_words").agg(F.collect_set("item").alias("items"))
+    windows = windows.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "item_words", "items")).alias("windows"))
+    windows = stored(windows, "benchmark-windows")
 
-    cut = F.expr(f"transform(windows, w -> struct(w.start, w.item_words, slice(hashes, w.start + 1, w.item_words - {shingle - 1}) as hashes))")
+    cut = F.expr(f"transform(windows, w -> struct(w.start, w.item_words, w.items, slice(hashes, w.start + 1, w.item_words - {shingle - 1}) as hashes))")
     placed = texts.join(windows, DOCUMENT).select(*DOCUMENT, F.explode_outer(cut).alias("w")).select(*DOCUMENT, "w.*")
-    prints = with_blocks(placed.withColumn("print", F.expr(SIMHASH_SQL)), radius)
+    prints = with_blocks(placed.withColumn("print", F.expr(SIMHASH_SQL)), radius).withColumn("item", F.explode("items"))
     of_items = with_blocks(items, radius).select("item", "item_words", "block", "bits", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"))
     differ = F.col("print").bitwiseXOR(F.col("item_print"))
     # A pair can agree in several blocks; it is taken from the first of them.
     first = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(m)) == 0, F.lit(n)) for n, m in enumerate(block_masks(radius))])
-    close = prints.join(of_items, ["item_words", "block", "bits"]).where((F.bit_count(differ) <= radius) & (F.col("block") == first))
+    close = prints.join(of_items, ["item", "item_words", "block", "bits"]).where((F.bit_count(differ) <= radius) & (F.col("block") == first))
     verified = close.withColumn("similarity", F.expr(WEIGHTED_SIMILARITY_SQL)).where(F.col("similarity") >= similarity)
     best = F.max_by(F.struct("start", "item_words"), F.struct("similarity", -F.col("start"))).alias("best")
     return verified.groupBy(*DOCUMENT, "item").agg(F.max("similarity").alias("similarity"), best)

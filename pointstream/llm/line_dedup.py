@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointstream.llm.tables import id_key, stored
+from pointstream.llm.tables import id_key, stored, text_hash
 from pointstream.session import run_dir
 
 MIN_KEY_CHARS = 10
@@ -87,19 +87,20 @@ class LineIndex:
 
 
 def document_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
-    """``id``, ``digest`` of every comparable line, once per document row."""
+    """``id``, ``text_hash``, ``digest`` of every comparable line, once per document row."""
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (i, d)
-                for i, text in zip(batch["id"], batch["text"])
+                (i, key, d)
+                for i, key, text in zip(batch["id"], batch["text_hash"], batch["text"])
                 for d in {line_digest(line, min_chars) for line in (text or "").encode().split(b"\n")}
                 if d is not None
             ]
-            yield pd.DataFrame(found, columns=["id", "digest"])
+            yield pd.DataFrame(found, columns=["id", "text_hash", "digest"])
 
-    return docs.select(id_key("doc_id").alias("id"), "text").mapInPandas(digests, "id bigint, digest binary")
+    texts = docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), "text")
+    return texts.mapInPandas(digests, "id bigint, text_hash bigint, digest binary")
 
 
 def dedup_lines(docs: DataFrame, index: LineIndex, batches: int = 1, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
@@ -125,7 +126,8 @@ def dedup_lines(docs: DataFrame, index: LineIndex, batches: int = 1, min_chars:
         index.add(part if high is None else part.where(F.col("id") <= high))
 
     repeats = lines.join(index.lines(), "digest").where("keeper != id")
-    drops = repeats.groupBy("id").agg(F.collect_set("digest").alias("drops"))
+    # By text too, as many rows can share an id or have none.
+    drops = repeats.groupBy("id", "text_hash").agg(F.collect_set("digest").alias("drops"))
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
     def without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
@@ -139,8 +141,8 @@ def dedup_lines(docs: DataFrame, index: LineIndex, batches: int = 1, min_chars:
             out.append((b"\n".join(kept).decode(), len(every), len(every) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    rows = docs.select(id_key("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(drops, "id", "left").select("row", without("row.text", "drops").alias("deduped"))
+    rows = docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(drops, ["id", "text_hash"], "left").select("row", without("row.text", "drops").alias("deduped"))
 
 
 def new_line_index(spark: SparkSession) -> LineIndex:

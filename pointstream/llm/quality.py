@@ -82,7 +82,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     """Weights of a model of ``labels.quality`` (0 or 1) from the texts of ``docs``.
 
     Both tables have ``doc_id``. At most ``training_rows`` labelled rows are
-    used, chosen by a hash of their id; rows with a NULL id or label are not.
+    used, chosen by a hash of their id; rows with a NULL id or label are not, and
+    of rows that share an id one is.
     One task learns from them in a fixed order, so the model is reproducible.
     Without any labelled text all weights are 0 and every score is 0.5.
     """
@@ -90,6 +91,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     # At most training_rows ids and labels, so every executor can hold them.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("place"), "quality", "text")
+    rows = rows.groupBy("place", "quality").agg(F.min("text").alias("text"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()

@@ -28,8 +28,21 @@ def test_only_maximal_conversations_stay(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 0, "user", None), (2, 0, None, ""), (None, 0, "user", "a"), (None, 1, "user", "b"), (3, None, "user", "a"), (4, 5, "user", "long " * 30_000)]
+    rows = [(1, 0, "user", None), (2, 0, None, ""), (None, 0, "user", "a"), (None, 1, "user", "a"), (3, None, "user", "a"), (4, 5, "user", "long " * 30_000)]
     got = render(spark, rows)
-    assert set(got) == {1, 2, None, 4}
-    assert got[None] == (2, "<|user|>\na\n<|user|>\nb\n<|end|>")
+    assert set(got) == {1, 2, 3, 4}
+    assert got[3] == (1, "<|user|>\na\n<|end|>")
     assert render(spark, []) == {}
+
+
+def test_role_and_text_are_told_apart(spark):
+    """The chats are made up for the test."""
+    got = render(spark, [(1, 0, "user\nhi", "there"), (2, 0, "user", "hi\nthere")])
+    assert set(got) == {1, 2}
+
+
+def test_rows_without_an_id_stand_alone(spark):
+    """The chats are made up for the test."""
+    rows = [(None, n, "user", f"Question {n}") for n in range(300)]
+    table = spark.createDataFrame(rows + rows, "conv_id bigint, turn bigint, role string, text string")
+    assert [r.n_turns for r in render_chats(table).collect()] == [1] * 300

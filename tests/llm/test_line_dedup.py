@@ -53,3 +53,10 @@ def test_later_batches_lose_lines_of_earlier_ones(spark, documents, scratch):
 
 def test_empty_table(spark, documents):
     assert dedup_lines(documents([]), new_line_index(spark), 3).count() == 0
+
+
+def test_texts_without_an_id_only_carry_their_own_repeats(spark, documents):
+    texts = [f"The first line of text {n}\nThe second line of text {n}" for n in range(300)]
+    done = dedup_lines(documents([*enumerate(texts), *[(None, t) for t in texts]]), new_line_index(spark)).cache()
+    assert {r.n_dropped for r in done.where("row.doc_id IS NULL").select("deduped.*").collect()} == {2}
+    assert {r.n_dropped for r in done.where("row.doc_id IS NOT NULL").select("deduped.*").collect()} == {0}
