@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from pointstream.plans import anomalies, audit, dashboard, fleet, ingest_jobs, publish_jobs, store_jobs, stream_jobs
+from pointstream.plans import anomalies, audit, dashboard, fleet, ingest_jobs, publish_jobs, sensors, store_jobs, stream_jobs
 
 JOBS = {
     name: getattr(module, name)
@@ -26,22 +26,24 @@ JOBS = {
                      "dashboard_refresh", "bucket_mean", "fill_null_buckets", "last_not_null",
                      "classify_thresholds", "map_value_labels")),
         (store_jobs, ("write_points", "scan_measurement", "filter_time_range", "multi_series", "downsample",
-                      "export_line_protocol")),
+                      "export_line_protocol", "upsert_points", "point_store_versions")),
         (ingest_jobs, ("batch_ingest", "decode_envelope", "flatten_readings", "coerce_fields", "default_tags",
                        "resolve_event_time", "drop_empty_points", "to_points", "prune_null_fields",
                        "stamp_processing_time", "ingest_counts", "reject_messages", "late_arrivals",
-                       "replayed_records", "merge_points", "compact_points", "upsert_points",
+                       "replayed_records", "merge_points", "compact_points",
                        "ingest_all_sources", "mqtt_relay_ingest", "messages_to_status")),
         (fleet, ("device_last_seen", "device_gaps", "device_battery_latest", "active_devices_approx",
                  "metric_quantiles_approx", "device_bucket_mean", "location_bucket_mean", "device_status",
                  "location_status", "threshold_alerts", "device_hourly_rollup", "out_of_range_readings",
                  "battery_drain", "motion_sessions")),
         (anomalies, ("sensor_anomalies",)),
+        (sensors, ("peak_keeping_trend", "conditions_at_motion", "sensor_drift")),
         (audit, ("reconcile_store", "lost_offsets", "ingest_latency", "tag_spellings")),
         (publish_jobs, ("publish_readings", "publish_unkeyed_json", "relay_topic")),
         (stream_jobs, ("stream_ingest", "stream_ingest_counts", "stream_reject_messages", "stream_bucket_mean",
                        "stream_status_board", "stream_trend_all_sensors", "stream_device_last_seen",
-                       "stream_upsert_points", "tap_stream")),
+                       "stream_upsert_points", "stream_rollup_levels",
+                       "stream_silent_devices", "tap_stream")),
     )
     for name in names
 }

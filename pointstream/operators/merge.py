@@ -27,10 +27,14 @@ def _order_struct(order, *extra: Column) -> Column:
     return F.struct(*parts, *extra)
 
 
-def newest_value(field: str, order) -> Column:
-    """The field's value from the newest write where it is present; larger value on ties."""
+def newest_value(field: str, order, with_order: bool = False) -> Column:
+    """The field's value from the newest write where it is present; larger value on ties.
+
+    ``with_order`` keeps the order columns before the value ``_v``, for comparing results of several groups.
+    """
     present = F.col(field).isNotNull()
-    return F.max(F.when(present, _order_struct(order, F.col(field).alias("_v")))).getField("_v")
+    newest = F.max(F.when(present, _order_struct(order, F.col(field).alias("_v"))))
+    return newest if with_order else newest.getField("_v")
 
 
 def merge_newest(

@@ -1,7 +1,7 @@
 """Batch jobs over the landed message log and MQTT deliveries.
 
-Ingest is a pure projection pipeline (no shuffle) from the log scan to the
-partitioned point writer. Merging jobs add one shuffle on the series key.
+Ingest is a projection from the log scan, regrouped by date for the partitioned
+point writer. Merging jobs add one shuffle on the series key.
 Each job takes ``(spark, tables)``, ``tables`` being the folder holding the
 landed tables; jobs that store output write a new folder under the
 session's shared checkpoint folder and return the table read back.
@@ -17,7 +17,7 @@ from pointstream.functions.time import duration_micros, ts_lit
 from pointstream.operators import ingest as I
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points as compact_op
-from pointstream.operators.merge import merge_newest, merge_points as merge_op, upsert_merge
+from pointstream.operators.merge import merge_newest, merge_points as merge_op
 from pointstream.operators.publish import relay_topic as relay_op
 from pointstream.operators.status import status_of_wide
 from pointstream.plans import params as P
@@ -171,16 +171,6 @@ def compact_points(spark, tables, out: str | None = None):
         return _store_and_read(spark, compact_op(read_points(spark, path)), "compacted", out, "errorifexists")
 
 
-def upsert_points(spark, tables, out: str | None = None):
-    """Merges points ingested from the log into the stored history, written as a new table; refuses an existing ``out``."""
-    configure_job(spark)
-    points_path, log_path = P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")
-    stored = read_points(spark, points_path)
-    new = I.stamp_processing_time(I.envelope_to_points(_log(spark, tables), carry=("arrival_time", "partition")))
-    with shuffle_partitions_for(spark, points_path, log_path):
-        return _store_and_read(spark, upsert_merge(stored, new), "upserted", out, "errorifexists")
-
-
 def messages_to_status(spark, tables, start=P.INGEST_REPORT_START, end=P.INGEST_REPORT_END, every=P.REPORT_EVERY):
     """End to end: ingest, merge by arrival, bucket means, latest non-null mean and band of five metrics.
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointstream.functions.time import utc_date
+from pointstream.operators import ingest as I
 from pointstream.operators import series as S
 from pointstream.operators.merge import compact_points
 from pointstream.operators.publish import line_protocol
 from pointstream.plans import params as P
 from pointstream.schema import MEASUREMENT, PARTITION_COLUMNS
-from pointstream.session import configure_job, run_dir
+from pointstream.session import configure_job, run_dir, shuffle_partitions_for
 from pointstream.sources import store
 from pointstream.sources.line_protocol import merge_lines, parse_lines
+from pointstream.sources.log import read_messages
+from pointstream.sources.versions import PointVersions
 
 
 def _points(spark: SparkSession, tables: str, points_path: str | None = None) -> DataFrame:
@@ -69,3 +73,39 @@ def import_line_protocol(spark, lines: str, out: str | None = None):
     points.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
     parsed.where(~F.col("is_point")).select("line").write.mode("errorifexists").text(f"{path}-rejected")
     return spark.read.schema(points.schema).parquet(path).select(*points.columns)
+
+
+def log_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Points of the message log with their place in it, ready to be merged into a store."""
+    log = read_messages(spark, P.table(tables, "sensor_messages"))
+    return I.stamp_processing_time(I.envelope_to_points(log, carry=("arrival_time", "partition")))
+
+
+def upsert_points(spark, tables, out: str | None = None):
+    """Merges points ingested from the log into the versioned store ``out``; returns its points.
+
+    A new store starts with the stored history. An existing one gets one more version, and what it holds stays as it is.
+    """
+    history = _points(spark, tables)
+    stored = PointVersions(spark, out or run_dir(spark, "upserted"))
+    with shuffle_partitions_for(spark, P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")):
+        if not stored.versions():
+            stored.start(history)
+        stored.add(log_points(spark, tables))
+    return stored.points()
+
+
+def point_store_versions(spark, tables, out: str | None = None):
+    """Merges the log into the history day by day of arrival, each day as a version; how each version differs from the one before.
+
+    The versions stay in the versioned store ``out``, where any of them can be read or restored.
+    """
+    history = _points(spark, tables)
+    stored = PointVersions(spark, out or run_dir(spark, "versions"))
+    with shuffle_partitions_for(spark, P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")):
+        stored.start(history)
+        stored.add_portions(log_points(spark, tables), utc_date("arrival_time"))
+    up_to = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # one row per version
+    return stored.changes().select(
+        "version", F.col("write").try_cast("date").alias("landed"), F.sum("added").over(up_to).alias("points"), "added", "changed"
+    )

@@ -64,20 +64,25 @@ def write_updates(updates: DataFrame, key, out: str, checkpoint: str, trigger=No
     schema = updates.schema
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        whole = batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1
-        name = f"{batch_id:012d}-{SNAPSHOT if whole else 'update'}"
-        if name in complete_tables(batch.sparkSession, out):
-            return  # a batch that ran before the stream was restarted
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if whole:
-            rows = latest_rows(landed_rows(batch.sparkSession, out, schema).unionByName(rows), key)
-        # An update is small; the hint gathers it into few files by size.
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{out}/{name}")
+        land_update(batch, batch_id, key, out, schema)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(land)
     return _trigger(writer, trigger).start()
 
 
+def land_update(rows: DataFrame, batch_id: int, key, out: str, schema: StructType) -> None:
+    """Adds one batch of rows by ``key`` to the live view ``out``; one that it has already changes nothing."""
+    whole = batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1
+    name = f"{batch_id:012d}-{SNAPSHOT if whole else 'update'}"
+    if name in complete_tables(rows.sparkSession, out):
+        return  # a batch that ran before the stream was restarted
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if whole:
+        rows = latest_rows(landed_rows(rows.sparkSession, out, schema).unionByName(rows), key)
+    # An update is small; the hint gathers it into few files by size.
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{out}/{name}")
+
+
 def landed_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The last whole view and all updates after it, with their ``batch_id``."""
     names = complete_tables(spark, out)

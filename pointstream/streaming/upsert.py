@@ -1,79 +1,42 @@
-"""Continuous upsert of ingested points into a merged point store.
+"""Continuous upsert of ingested points into a versioned point store.
 
-The store holds one point per series and time. Each micro-batch:
-
-1. lands its points, with arrival time and partition, in
-   ``ingested/batch_id=<n>/date=<d>`` (overwrite: a replay rewrites its own
-   folder; the date folders let the next step read only touched dates);
-2. recomputes the store's partitions for the dates the batch touched, from
-   the compacted history of those dates and every landed point of those
-   dates, and overwrites exactly those partitions.
-
-Because the merge is recomputed from all landed points rather than applied
-to the previous store, the result does not depend on where batch boundaries
-fall, and replaying a batch changes nothing. Only touched dates are
-rewritten (copy-on-write per partition).
+Each micro-batch is added to the store as one new version and merged with what is
+there when the store is read. So a batch costs as much as its own points, whatever
+dates they belong to, and readers never see half a batch. A batch that runs again after
+a restart is not added twice, and the result does not depend on where batches end.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointstream.operators import ingest as I
-from pointstream.operators.merge import compact_points, upsert_merge
-from pointstream.schema import INGEST_TOPIC, PARTITION_COLUMNS, POINT, POINT_COLUMNS
+from pointstream.schema import INGEST_TOPIC
 from pointstream.session import configure_job
 from pointstream.sources.log import read_messages
-from pointstream.sources.store import read_points, write_points
+from pointstream.sources.versions import PARTS_PER_FOLD, PointVersions
 from pointstream.streaming.ingest import _trigger
 
-_LANDED = T.StructType(
-    [*POINT.fields, T.StructField("arrival_time", T.TimestampType()), T.StructField("partition", T.IntegerType())]
-)
-
-
-def start_store(spark: SparkSession, history: DataFrame, root: str) -> None:
-    """Writes the compacted history as the base and as the first version of the store."""
-    base = compact_points(history)
-    write_points(base, f"{root}/base", mode="errorifexists", rebalance=True)
-    write_points(read_points(spark, f"{root}/base"), f"{root}/store", mode="errorifexists")
-
-
-def _merge_dates(spark: SparkSession, root: str, dates: list) -> None:
-    base = read_points(spark, f"{root}/base").where(F.col("date").isin(dates))
-    landed = spark.read.schema(_LANDED).parquet(f"{root}/ingested").where(F.col("date").isin(dates))
-    landed = landed.select(*_LANDED.fieldNames())
-    merged = upsert_merge(base, landed).hint("rebalance", *PARTITION_COLUMNS)
-    (
-        merged.select(*POINT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(f"{root}/store")
-    )
-
 
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Lands one micro-batch of points and re-merges the dates it touched."""
-    landed_path = f"{root}/ingested/batch_id={batch_id}"
-    batch.select(*_LANDED.fieldNames()).write.mode("overwrite").partitionBy("date").parquet(landed_path)
-    landed = spark.read.schema(_LANDED).option("basePath", landed_path).parquet(landed_path)
-    dates = [r["date"] for r in landed.select("date").distinct().collect()]
-    if dates:
-        _merge_dates(spark, root, dates)
+def upsert_batch(store: PointVersions, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Adds one micro-batch of points; ``stream`` tells apart streams that write to one store."""
+    store.add(batch, f"{stream}.{batch_id}")
+    if batch_id % PARTS_PER_FOLD == PARTS_PER_FOLD - 1:
+        store.fold()
 
 
 def start_upsert(spark: SparkSession, source: str | None, root: str, checkpoint: str, trigger=None, topic=INGEST_TOPIC, **reading):
-    """Starts the upsert stream of ``topic`` into ``root/store`` (``start_store`` first).
+    """Starts the upsert stream of ``topic`` into the versioned store ``root``.
 
     ``reading`` goes to :func:`read_messages`, such as ``format="kafka"`` and ``options``.
     """
     configure_job(spark)
     stream = read_messages(spark, source, topic=topic, streaming=True, **reading)
     points = I.stamp_processing_time(I.envelope_to_points(stream, topic, carry=("arrival_time", "partition")))
+    store, name = PointVersions(spark, root), f"{zlib.crc32(checkpoint.encode()):08x}"
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: upsert_batch(spark, root, batch, batch_id)
+        lambda batch, batch_id: upsert_batch(store, batch, batch_id, name)
     )
     return _trigger(writer, trigger).start()

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from pointstream.operators.merge import upsert_merge
-from pointstream.plans import audit, ingest_jobs
+from pointstream.plans import audit, ingest_jobs, store_jobs
 from pointstream.schema import ENVELOPE, POINT
 from pointstream.sources.store import read_points
 
@@ -68,7 +68,7 @@ def test_store_with_the_log_merged_in_lacks_nothing(spark, data_dir, scratch, fo
     tables = f"{data_dir}/{folder}"
     before = audit.reconcile_store(spark, tables).collect()
     assert before and sum(r.missing for r in before) > 0
-    ingest_jobs.upsert_points(spark, tables, out=f"{scratch}/upserted")
+    store_jobs.upsert_points(spark, tables).write.parquet(f"{scratch}/upserted")
     after = audit.reconcile_store(spark, tables, points_path=f"{scratch}/upserted").collect()
     assert sum(r.missing + r.different for r in after) == 0
     assert sum(r.expected for r in after) == sum(r.expected for r in before) == sum(r.stored for r in after)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import payload_rules as R
-from pointstream.plans import ingest_jobs
+from pointstream.plans import ingest_jobs, store_jobs
 
 UTC = dt.timezone.utc
 FIELDS = R.FIELDS
@@ -94,7 +94,7 @@ def test_upsert_points(spark, odd, scratch):
             fields.append(max(present, key=lambda x: (x[0], x[1]))[1] if present else None)
         newest_seq = max(items, key=lambda x: x[0])[2]
         want[key] = (fields, newest_seq)
-    rows = ingest_jobs.upsert_points(spark, odd, out=f"{scratch}/up").collect()
+    rows = store_jobs.upsert_points(spark, odd, out=f"{scratch}/up").collect()
     got = {(r.measurement, r.device_id, r.location, r.time): ([r[f] for f in FIELDS], r.seq) for r in rows}
     assert got == want
 

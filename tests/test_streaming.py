@@ -14,6 +14,7 @@ from pointstream.operators.merge import upsert_merge
 from pointstream.schema import ENVELOPE, POINT_COLUMNS
 from pointstream.sources.store import read_points
 from pointstream.streaming import aggregates as A
+from pointstream.sources.versions import PARTS_PER_FOLD, PointVersions
 from pointstream.streaming import upsert as U
 from pointstream.streaming.ingest import run_ingest_available
 from pointstream.streaming.tap import tap_stream
@@ -99,13 +100,13 @@ def test_upsert_stream_equals_batch_upsert(spark, data_dir, log, scratch):
     source, root = f"{scratch}/landing", f"{scratch}/run"
     _land(log, source, 3)
     history = read_points(spark, f"{data_dir}/odd/sensor_points.parquet")
-    U.start_store(spark, history, root)
-    q = U.start_upsert(spark, source, root, f"{root}/ckpt", trigger=None)
-    q.awaitTermination()
+    store = PointVersions(spark, f"{root}/store")
+    store.start(history)
+    U.start_upsert(spark, source, store.root, f"{root}/ckpt", trigger=None).awaitTermination()
     new = I.stamp_processing_time(I.envelope_to_points(log, carry=("arrival_time", "partition")))
     want = upsert_merge(history, new)
     cols = [c for c in POINT_COLUMNS if c != "processed_time"]
-    assert _rows(read_points(spark, f"{root}/store"), cols) == _rows(want, cols)
+    assert _rows(store.points(), cols) == _rows(want, cols)
 
 
 def test_tap_shows_every_record_untruncated(spark, log, scratch):
@@ -199,12 +200,14 @@ def test_upsert_is_idempotent_for_reruns_and_replays(spark, data_dir, log, scrat
     cols = [c for c in POINT_COLUMNS if c != "processed_time"]
     assert Counter(map(tuple, twice.select(*cols).collect())) == Counter(map(tuple, once.select(*cols).collect()))
 
-    root = f"{scratch}/up"
-    U.start_store(spark, history, root)
+    store = PointVersions(spark, f"{scratch}/up")
+    store.start(history)
     batch = new.cache()
-    U.upsert_batch(spark, root, batch, 0)
-    first = Counter(map(tuple, read_points(spark, f"{root}/store").select(*cols).collect()))
-    U.upsert_batch(spark, root, batch, 0)
-    again = Counter(map(tuple, read_points(spark, f"{root}/store").select(*cols).collect()))
+    U.upsert_batch(store, batch, 0, "a")
+    first = Counter(map(tuple, store.points().select(*cols).collect()))
+    U.upsert_batch(store, batch, 0, "a")
+    assert len(store.versions()) == 2
+    U.upsert_batch(store, batch, PARTS_PER_FOLD - 1, "a")
+    again = Counter(map(tuple, store.points().select(*cols).collect()))
     batch.unpersist()
     assert first == again == Counter(map(tuple, once.select(*cols).collect()))
