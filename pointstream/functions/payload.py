@@ -70,11 +70,13 @@ def dated_time(time: Column, text: Column) -> Column:
     """The payload's parsed time, or NULL when its text gives a time of day without a date.
 
     Spark's reader completes such a text with the current date, so only times
-    close to now need a look at the text.
+    close to now can be of that kind. The payload is read again only if a search
+    finds such a text, or a backslash that could hide one.
     """
     near = F.abs(F.datediff(time, F.current_timestamp())) <= 1
-    undated = F.get_json_object(text, "$.timestamp").rlike(r"^\s*T?\d{1,2}:")
-    return F.when(~F.coalesce(near & undated, F.lit(False)), time)
+    suspect = text.rlike(r'"timestamp"\s*:\s*"\s*T?\d{1,2}:') | text.contains("\\")
+    undated = F.when(near & suspect, F.get_json_object(text, "$.timestamp").rlike(r"^\s*T?\d{1,2}:"))
+    return F.when(~F.coalesce(undated, F.lit(False)), time)
 
 
 def calendar_time(time: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +36,9 @@ def device_values(points: DataFrame) -> DataFrame:
     fields = list(DOCUMENTED_RANGES)
     known = points.where((F.col("measurement") == MEASUREMENT) & (F.col("device_id") != "unknown") & F.col("time").isNotNull())
     merged = compact_points(known.select(*SERIES_KEY, "seq", *fields), fields)
-    middles = F.create_map(*map(F.lit, chain.from_iterable((f, (low + high) / 2) for f, (low, high) in DOCUMENTED_RANGES.items())))
+    middle = F.coalesce(*[F.when(F.col("metric") == f, F.lit((low + high) / 2)) for f, (low, high) in DOCUMENTED_RANGES.items()])
     values = merged.unpivot(["device_id", "location", "time"], fields, "metric", "value").where("value IS NOT NULL")
-    values = values.withColumns({"middle": middles[F.col("metric")], "at": F.unix_micros("time")})
+    values = values.withColumns({"middle": middle, "at": F.unix_micros("time")})
     distance = F.col("value") - F.col("middle")
     return values.withColumns({
         "hour": F.floor(F.col("at") / HOUR_MICROS),

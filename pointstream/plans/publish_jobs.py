@@ -11,10 +11,16 @@ from pointstream.session import configure_job, run_dir
 from pointstream.sources.log import read_mqtt_landing, read_readings, write_messages
 
 
-def publish_readings(spark: SparkSession, tables: str, out: str | None = None):
-    """Every typed reading as a keyed JSON message, written to a landing folder in envelope shape."""
+def publish_readings(spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None):
+    """Every typed reading as a keyed JSON message, sent to a broker or written to a landing folder in envelope shape.
+
+    ``broker`` lists its bootstrap servers, as ``host:port`` joined by commas.
+    """
     configure_job(spark)
     messages = publish_keyed_json(read_readings(spark, P.table(tables, "sensor_readings")), INGEST_TOPIC)
+    if broker:
+        write_messages(messages, format="kafka", options={"kafka.bootstrap.servers": broker})
+        return messages
     path = out or run_dir(spark, "published")
     write_messages(in_log(messages), path)
     return spark.read.schema(messages.schema).parquet(path)
@@ -30,8 +36,8 @@ def publish_unkeyed_json(spark: SparkSession, tables: str, out: str | None = Non
 
 
 def relay_topic(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None,
-                source=MQTT_SENSOR_TOPIC, target=INGEST_TOPIC):
-    """Stream-to-stream relay of landed MQTT deliveries onto the ingest topic's landing folder.
+                source=MQTT_SENSOR_TOPIC, target=INGEST_TOPIC, broker: str | None = None):
+    """Stream-to-stream relay of landed MQTT deliveries onto the ingest topic, at a ``broker`` or in a landing folder.
 
     Runs until the landed deliveries are consumed (``availableNow``), with a
     checkpoint so a restart resumes; returns the relayed records.
@@ -42,12 +48,9 @@ def relay_topic(spark: SparkSession, tables: str, out: str | None = None, checkp
     checkpoint = checkpoint or f"{base}/checkpoint"
     stream = read_mqtt_landing(spark, P.table(tables, "mqtt_messages"), streaming=True)
     relayed = relay_op(stream, source, target)
-    query = (
-        relayed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    query.awaitTermination()
+    writer = relayed.writeStream.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True)
+    if broker:
+        writer.format("kafka").option("kafka.bootstrap.servers", broker).start().awaitTermination()
+        return relay_op(read_mqtt_landing(spark, P.table(tables, "mqtt_messages")), source, target).select("key", "value", "topic", "timestamp")
+    writer.format("parquet").start(out).awaitTermination()
     return spark.read.schema(relayed.schema).parquet(out).select("key", "value", "topic", "timestamp")

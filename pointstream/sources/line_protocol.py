@@ -10,8 +10,9 @@ from pointstream.schema import FIELDS, INT_FIELDS, SERIES_KEY, TAGS
 
 # A name or tag value: a backslash takes the special meaning from what follows it.
 TEXT = r"(?:[^\\,= ]|\\.)"
-NUMBER = r"[-+0-9.eE]+i?"
-LINE = rf"^({TEXT}++)((?:,{TEXT}++={TEXT}*+)*+) ({TEXT}++={NUMBER}(?:,{TEXT}++={NUMBER})*+) (-?\d+)$"
+QUOTED = r'"(?:[^"\\]|\\.)*+"'
+VALUE = rf"(?:[-+0-9.eE]++[iu]?|{QUOTED}|[tT](?:rue|RUE)?|[fF](?:alse|ALSE)?)"
+LINE = rf"^({TEXT}++)((?:,{TEXT}++={TEXT}*+)*+) ({TEXT}++={VALUE}(?:,{TEXT}++={VALUE})*+) (-?\d+)$"
 
 
 def unescaped(text: Column) -> Column:
@@ -21,11 +22,12 @@ def unescaped(text: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``line`` split into series key and fields; all NULL for a line that holds no point.
 
-    Tags and fields may come in any order; ones that points do not have are ignored.
+    Tags and fields may come in any order; ones that points do not have, and fields of text
+    or truth values, are ignored.
     """
     part = lambda n: F.regexp_extract("line", LINE, n)
     is_point = F.col("line").rlike(LINE)
-    split = lines.select("line", is_point.alias("is_point"), part(1).alias("name"), part(2).alias("tags"), part(3).alias("values"), part(4).alias("nanos"))
+    split = lines.select("line", is_point.alias("is_point"), part(1).alias("name"), part(2).alias("tags"), F.regexp_replace(part(3), QUOTED, "").alias("values"), part(4).alias("nanos"))
     tags = [unescaped(F.regexp_extract("tags", rf",{tag}=({TEXT}*+)", 1)).alias(tag) for tag in TAGS]
     value = lambda field: F.regexp_extract("values", rf"(?:^|,){field}=([^,i]+)", 1)
     fields = [value(f).try_cast("int" if f in INT_FIELDS else "double").alias(f) for f in FIELDS]

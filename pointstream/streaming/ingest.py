@@ -87,14 +87,24 @@ def start_ingest(
     source_options: dict | None = None,
     max_files_per_trigger: int | None = None,
     query_name: str | None = None,
+    counts: str | None = None,
 ) -> StreamingQuery:
-    """Reads the log as a stream (landing folder or broker) and starts :func:`ingest_stream` on it."""
+    """Reads the log as a stream (landing folder or broker) and starts :func:`ingest_stream` on it.
+
+    With ``counts``, the counts of every micro-batch are written there while the stream runs; see :func:`read_counts`.
+    """
     configure_job(spark)
     stream = read_messages(
         spark, source, topic=topic, format=source_format, options=source_options,
         streaming=True, max_files_per_trigger=max_files_per_trigger,
     )
-    return ingest_stream(stream, store, checkpoint, trigger, topic, query_name)
+    if counts is None:
+        return ingest_stream(stream, store, checkpoint, trigger, topic, query_name)
+    listener = BatchCounts(spark, counts, every_query=False)
+    spark.streams.addListener(listener)
+    query = ingest_stream(stream, store, checkpoint, trigger, topic, query_name)
+    listener.persist_run(str(query.runId))
+    return query
 
 
 def start_quarantine(
@@ -129,14 +139,22 @@ class BatchCounts(StreamingQueryListener):
     With ``path``, each batch's counts are also written as one small JSON
     file named by batch id (overwritten if the batch is replayed), so the
     counts table survives driver restarts and covers every run of the
-    checkpoint.
+    checkpoint. Without ``every_query``, only the run given to :meth:`persist_run` is written.
     """
 
-    def __init__(self, spark: SparkSession | None = None, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession | None = None, path: str | None = None, every_query: bool = True) -> None:
         self.rows: dict[tuple[str, int], tuple[int, int, int]] = {}
         self.ended: set[str] = set()
         self._spark = spark
         self._path = path
+        self._every_query = every_query
+        self._run: str | None = None
+
+    def persist_run(self, run_id: str) -> None:
+        """Writes the counts of one run from now on, and those that are in already."""
+        self._run = run_id
+        for row in self.batches(run_id):
+            self._persist(row)
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -148,7 +166,7 @@ class BatchCounts(StreamingQueryListener):
         if metrics is not None:
             row = (progress.batchId, metrics["rows_in"], metrics["points_out"])
             self.rows[(run, progress.batchId)] = row
-            if self._path is not None:
+            if self._path is not None and (self._every_query or run == self._run):
                 self._persist(row)
 
     def onQueryIdle(self, event) -> None:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql.streaming.readwriter import DataStreamReader
+from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.streaming.readwriter import DataStreamReader, DataStreamWriter
 
+from pointstream.plans import publish_jobs
 from pointstream.schema import ENVELOPE
 from pointstream.streaming import aggregates, ingest, tap, upsert
 
@@ -33,3 +35,14 @@ def test_topic_jobs_subscribe_to_the_ingest_topic(spark, subscribed, scratch):
 def test_tap_shows_every_topic(spark, subscribed, scratch):
     tap.tap_stream(spark, None, "files", 30, None, f"{scratch}/out", f"{scratch}/c", format="kafka", options=BROKER)
     assert subscribed[0]["subscribePattern"] == ".*" and "subscribe" not in subscribed[0]
+
+
+def test_publishing_jobs_send_to_the_broker(spark, data_dir, scratch, monkeypatch):
+    tables, sent = f"{data_dir}/odd", {}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: sent.update(batch=self._df.count()))
+    monkeypatch.setattr(DataStreamWriter, "format", lambda self, name: sent.update(stream=name) or self.outputMode("append"))
+    start, count = DataStreamWriter.start, lambda batch, _: sent.update(relayed=sent.get("relayed", 0) + batch.count())
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self: start(self.foreachBatch(count)))
+    assert publish_jobs.publish_readings(spark, tables, broker="broker:9092").count() == sent["batch"]
+    assert publish_jobs.relay_topic(spark, tables, checkpoint=f"{scratch}/c", broker="broker:9092").count() == sent["relayed"]
+    assert sent["stream"] == "kafka"

@@ -165,3 +165,14 @@ def test_each_payload_is_parsed_once(spark, data_dir):
     log = read_messages(spark, f"{data_dir}/odd/sensor_messages.parquet")
     plan = I.envelope_to_points(log)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(device_id") == 1
+
+
+def test_times_of_today_without_a_date_fall_back_to_arrival(spark):
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    today, arrival = now.strftime("%Y-%m-%dT%H:%M:%SZ"), dt.datetime(2025, 11, 3)
+    stamps = [f'"{today}"', '"08:15:00"', '" T08:15"', str(int(now.timestamp())), '"08\\u003a15:00"']
+    values = ['{"co2": 1, "timestamp" : %s, "location": "T08:00"}' % stamp for stamp in stamps]
+    rows = [(None, value.encode(), "iot-sensors", 0, n, arrival) for n, value in enumerate(values)]
+    points = I.envelope_to_points(spark.createDataFrame(rows, ENVELOPE)).orderBy("seq").collect()
+    there = now.replace(tzinfo=None)
+    assert [p.time for p in points] == [there, arrival, arrival, there, arrival]

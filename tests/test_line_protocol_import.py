@@ -10,6 +10,7 @@ from pointstream.plans import store_jobs
 LINES = r"""# DML
 iot_data,device_id=a\,b\=c\ d,location=hall temperature=-1.5E-3 1762171200123456000
 iot_data,location=hall,host=x,device_id=a\,b\=c\ d motion=1i,other=7 1762171200123456000
+iot_data,location=hall,device_id=a\,b\=c\ d note="say \"hi\", co2=5 now",ok=true,light=3.5 1762171200123456000
 
 iot_data,device_id=e,location= co2=400.0,light=2 -1000
 iot_data,device_id=e,location=hall co2=,light=2 1000
@@ -23,7 +24,7 @@ def test_lines_of_a_series_and_time_form_one_point(spark, scratch):
     assert (old.device_id, old.location, old.co2, old.light, old.temperature) == ("e", "", 400.0, 2.0, None)
     assert old.date == dt.date(1969, 12, 31)
     assert (new.measurement, new.device_id, new.location) == ("iot_data", "a,b=c d", "hall")
-    assert (new.temperature, new.motion, new.co2) == (-0.0015, 1, None)
+    assert (new.temperature, new.motion, new.co2, new.light) == (-0.0015, 1, None, 3.5)
     assert new.time.microsecond == 123456 and new.date == dt.date(2025, 11, 3)
     rejected = {r.value for r in spark.read.text(f"{scratch}/points-rejected").collect()}
     assert rejected == {"# DML", "", "CREATE DATABASE iot", "iot_data,device_id=e,location=hall co2=,light=2 1000"}

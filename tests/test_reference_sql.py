@@ -58,3 +58,13 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     tables = f"{data_dir}/{folder}"
     only_spark, only_sql = diff(job(spark, tables), duck(tables), sql)
     assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
+
+
+def test_no_job_relies_on_interpreted_evaluation(spark, data_dir):
+    """Spark's generated code must compile; by default it would silently fall back to slower evaluation."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for job in (anomalies.sensor_anomalies, fleet.device_status, audit.tag_spellings, ingest_jobs.merge_points):
+            job(spark, f"{data_dir}/odd").collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

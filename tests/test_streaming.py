@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 from collections import Counter
 
 import pytest
@@ -16,7 +18,7 @@ from pointstream.sources.store import read_points
 from pointstream.streaming import aggregates as A
 from pointstream.sources.versions import PARTS_PER_FOLD, PointVersions
 from pointstream.streaming import upsert as U
-from pointstream.streaming.ingest import run_ingest_available
+from pointstream.streaming.ingest import read_counts, run_ingest_available, start_ingest
 from pointstream.streaming.tap import tap_stream
 
 NO_STAMP = [c for c in POINT_COLUMNS if c != "processed_time"]
@@ -211,3 +213,21 @@ def test_upsert_is_idempotent_for_reruns_and_replays(spark, data_dir, log, scrat
     again = Counter(map(tuple, store.points().select(*cols).collect()))
     batch.unpersist()
     assert first == again == Counter(map(tuple, once.select(*cols).collect()))
+
+
+def test_a_running_ingest_records_its_counts(spark, log, scratch):
+    source = f"{scratch}/landing"
+    _land(log, source, 3)
+    query = start_ingest(spark, source, f"{scratch}/store", f"{scratch}/ckpt", "1 second", max_files_per_trigger=1, counts=f"{scratch}/counts")
+    try:
+        query.processAllAvailable()
+        total = I.ingest_counts(log).first()
+        for _ in range(100):
+            found = read_counts(spark, f"{scratch}/counts").collect() if os.path.exists(f"{scratch}/counts") else []
+            if sum(r.rows_in for r in found) == total.rows_in:
+                break
+            time.sleep(0.2)
+        assert query.isActive and len(found) >= 3
+        assert sum(r.points_out for r in found) == total.points_out
+    finally:
+        query.stop()
