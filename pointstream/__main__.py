@@ -26,7 +26,8 @@ JOBS = {
                      "dashboard_refresh", "bucket_mean", "fill_null_buckets", "last_not_null",
                      "classify_thresholds", "map_value_labels")),
         (store_jobs, ("write_points", "scan_measurement", "filter_time_range", "multi_series", "downsample",
-                      "export_line_protocol", "upsert_points", "point_store_versions")),
+                      "export_line_protocol", "upsert_points", "point_store_versions",
+                      "repair_tag_spellings")),
         (ingest_jobs, ("batch_ingest", "decode_envelope", "flatten_readings", "coerce_fields", "default_tags",
                        "resolve_event_time", "drop_empty_points", "to_points", "prune_null_fields",
                        "stamp_processing_time", "ingest_counts", "reject_messages", "late_arrivals",
@@ -37,7 +38,7 @@ JOBS = {
                  "location_status", "threshold_alerts", "device_hourly_rollup", "out_of_range_readings",
                  "battery_drain", "motion_sessions")),
         (anomalies, ("sensor_anomalies",)),
-        (sensors, ("peak_keeping_trend", "conditions_at_motion", "sensor_drift")),
+        (sensors, ("peak_keeping_trend", "conditions_at_motion", "sensor_drift", "presence_estimate")),
         (audit, ("reconcile_store", "lost_offsets", "ingest_latency", "tag_spellings")),
         (publish_jobs, ("publish_readings", "publish_unkeyed_json", "relay_topic")),
         (stream_jobs, ("stream_ingest", "stream_ingest_counts", "stream_reject_messages", "stream_bucket_mean",

@@ -81,14 +81,8 @@ def ingest_latency(spark: SparkSession, tables: str, points_path: str | None = N
     )
 
 
-def tag_spellings(spark: SparkSession, tables: str) -> DataFrame:
-    """Spellings of devices and locations to replace, each with the one to keep.
-
-    Spellings belong together when only case, outer white space or ``-`` for ``_``
-    differ. The one that most points carry is kept, the first in order on a tie.
-    """
-    configure_job(spark)
-    points = I.envelope_to_points(read_messages(spark, P.table(tables, "sensor_messages")))
+def spellings_to_replace(points: DataFrame) -> DataFrame:
+    """``tag``, ``spelling``, ``keep`` and ``points`` of every spelling that is not the one to keep."""
     pairs = points.groupBy(*TAGS).agg(F.count("*").alias("n"))
     each = F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(tag).alias("spelling")) for tag in TAGS])
     spelled = pairs.select("n", F.inline(each)).groupBy("tag", "spelling").agg(F.sum("n").alias("points"))
@@ -98,6 +92,16 @@ def tag_spellings(spark: SparkSession, tables: str) -> DataFrame:
     return kept.where("spelling != keep").select("tag", "spelling", "keep", "points")
 
 
+def tag_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Spellings of devices and locations to replace, each with the one to keep.
+
+    Spellings belong together when only case, outer white space or ``-`` for ``_``
+    differ. The one that most points carry is kept, the first in order on a tie.
+    """
+    configure_job(spark)
+    return spellings_to_replace(I.envelope_to_points(read_messages(spark, P.table(tables, "sensor_messages"))))
+
+
 def reconcile_store(spark: SparkSession, tables: str, points_path: str | None = None, out: str | None = None) -> DataFrame:
     """Per UTC day: points that the log should have given, and how many the store lacks or holds otherwise.
 

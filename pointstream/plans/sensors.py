@@ -6,11 +6,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointstream.functions.time import ts_lit
 from pointstream.operators.merge import compact_points
+from pointstream.operators.presence import SIGNS, learn_presence, presence
 from pointstream.operators.shape import keep_shape
 from pointstream.plans import params as P
 from pointstream.schema import FIELDS, MEASUREMENT, SERIES_KEY, UNKNOWN_TAG
-from pointstream.session import configure_job
+from pointstream.session import complete_tables, configure_job, run_dir
 from pointstream.sources.store import read_points
 
 # What a place is like; motion and battery level are no such conditions.
@@ -20,6 +22,8 @@ HOUR_MICROS = 3_600_000_000
 BASELINE_DAYS = 14
 # Deviations that count as noise each day, and their sum that counts as a drift.
 SLACK, ALARM = 0.5, 5.0
+# Presence is learned from points before this time.
+PRESENCE_SINCE = "2025-10-27 00:00:00"
 
 
 def merged_points(spark: SparkSession, tables: str, fields) -> DataFrame:
@@ -79,3 +83,16 @@ def sensor_drift(spark, tables):
     fleet = levels.groupBy("metric", "date").agg(F.median("level").alias("fleet"))
     offsets = levels.join(fleet, ["metric", "date"]).select("metric", "device_id", "date", (F.col("level") - F.col("fleet")).alias("offset"))
     return offsets.groupBy("metric", "device_id").applyInPandas(drifts, "metric string, device_id string, date date, direction string, score double")
+
+
+def presence_estimate(spark, tables, since=PRESENCE_SINCE, model: str | None = None):
+    """For every point from ``since`` on, how likely somebody is present, learned from motion readings before it.
+
+    The model is stored in the folder ``model``; one that is there already is applied without learning again.
+    """
+    points = merged_points(spark, tables, ["motion", *SIGNS])
+    model = model or run_dir(spark, "presence-model")
+    if not complete_tables(spark, model):
+        learn_presence(points.where(F.col("time") < ts_lit(since))).coalesce(1).write.parquet(f"{model}/weights")
+    estimate = presence(spark.read.parquet(f"{model}/weights"))
+    return points.where(F.col("time") >= ts_lit(since)).select("device_id", "location", "time", "motion", estimate.alias("presence"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pointstream.functions.time import utc_date
 from pointstream.operators import ingest as I
 from pointstream.operators import series as S
-from pointstream.operators.merge import compact_points
+from pointstream.operators.merge import compact_points, upsert_merge
 from pointstream.operators.publish import line_protocol
 from pointstream.plans import params as P
-from pointstream.schema import MEASUREMENT, PARTITION_COLUMNS
+from pointstream.plans.audit import spellings_to_replace
+from pointstream.schema import MEASUREMENT, PARTITION_COLUMNS, TAGS
 from pointstream.session import configure_job, run_dir, shuffle_partitions_for
 from pointstream.sources import store
 from pointstream.sources.line_protocol import merge_lines, parse_lines
@@ -109,3 +110,25 @@ def point_store_versions(spark, tables, out: str | None = None):
     return stored.changes().select(
         "version", F.col("write").try_cast("date").alias("landed"), F.sum("added").over(up_to).alias("points"), "added", "changed"
     )
+
+
+def repair_tag_spellings(spark, tables, out: str | None = None):
+    """Merges history and log under one spelling per device and location, into a new point table; returns its points.
+
+    The replaced spellings are written beside it, to the folder ``out`` with ``-spellings`` added.
+    """
+    history, new = _points(spark, tables), log_points(spark, tables)
+    path = out or run_dir(spark, "repaired")
+    wrong = spellings_to_replace(history.select(*TAGS).unionByName(new.select(*TAGS)))
+    wrong.write.mode("errorifexists").parquet(f"{path}-spellings")
+    wrong = spark.read.schema(wrong.schema).parquet(f"{path}-spellings")
+
+    def repaired(points: DataFrame) -> DataFrame:
+        for tag in TAGS:
+            keep = wrong.where(F.col("tag") == tag).select(F.col("spelling").alias(tag), "keep")
+            points = points.join(keep, tag, "left").withColumn(tag, F.coalesce("keep", tag)).drop("keep")
+        return points
+
+    with shuffle_partitions_for(spark, P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")):
+        store.write_points(upsert_merge(repaired(history), repaired(new)), path, mode="errorifexists", rebalance=True)
+    return store.read_points(spark, path).drop("seq", "processed_time")

@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointstream.operators.shape import keep_shape
 from pointstream.plans import sensors
@@ -92,3 +93,21 @@ def test_drift(spark, tables):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in sensors.sensor_drift(spark, tables).collect()}
     assert got.keys() == want.keys() and want
     assert all(got[k][0] == d and got[k][1] == pytest.approx(s) for k, (d, s) in want.items())
+
+
+def test_presence_is_learned_from_earlier_points_only(spark, data_dir, scratch):
+    rows = sensors.presence_estimate(spark, f"{data_dir}/sf0.01", model=f"{scratch}/model").collect()
+    assert len(rows) == sensors.merged_points(spark, f"{data_dir}/sf0.01", []).where("time >= timestamp'2025-10-27 00:00:00'").count()
+    assert all(0 <= r.presence <= 1 for r in rows)
+    known = [r for r in rows if r.motion is not None]
+    moving = sum(r.motion for r in known)
+    wrong = sum((r.presence >= 0.5) != (r.motion == 1) for r in known)
+    assert len(known) > 500 and wrong <= min(moving, len(known) - moving) / 3
+
+    # The stored model also serves a table that has no earlier points to learn from.
+    table = spark.read.parquet(f"{data_dir}/sf0.01/sensor_points.parquet").where("time >= timestamp'2025-10-27 00:00:00'")
+    table.withColumn("motion", F.lit(None).cast("int")).write.parquet(f"{scratch}/sensor_points.parquet")
+    again = sensors.presence_estimate(spark, scratch, model=f"{scratch}/model").collect()
+    key = lambda r: (r.device_id, r.location, r.time)
+    assert {key(r): r.presence for r in again} == {key(r): r.presence for r in rows}
+    assert {r.presence for r in sensors.presence_estimate(spark, scratch).collect()} == {0.5}

@@ -97,3 +97,21 @@ def test_changes_of_daily_portions(spark, data_dir, folder, scratch):
         changed = sum(k in before and before[k] != v for k, v in now.items())
         assert got[number][2:] == (len(now), len(now.keys() - before.keys()), changed)
     assert got[0][1] is None and sorted(r[1] for r in got[1:]) == [r[1] for r in got[1:]]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_repaired_tags_have_one_spelling_each(spark, data_dir, history, folder, scratch):
+    tables, path = f"{data_dir}/{folder}", f"{scratch}/repaired"
+    writes = [*read_points(spark, f"{tables}/sensor_points.parquet").collect(), *store_jobs.log_points(spark, tables).collect()]
+    repaired = store_jobs.repair_tag_spellings(spark, tables, out=path)
+    got = {tuple(r)[:4] for r in repaired.select("measurement", "device_id", "location", "time").collect()}
+    keep = {}
+    for tag in ("device_id", "location"):
+        groups = {}
+        for spelling, n in Counter(w[tag] for w in writes).items():
+            groups.setdefault(spelling.strip().lower().replace("-", "_"), []).append((-n, spelling))
+        keep |= {(tag, s): min(group)[1] for group in groups.values() for _, s in group}
+    assert got == {(w.measurement, keep["device_id", w.device_id], keep["location", w.location], w.time) for w in writes}
+    assert repaired.count() == len(got)
+    listed = {(r.tag, r.spelling): r.keep for r in spark.read.parquet(f"{path}-spellings").collect()}
+    assert listed == {k: v for k, v in keep.items() if k[1] != v}
