@@ -3,19 +3,21 @@
 The series is cut into groups of equally many points, and from each the point stays that
 forms the largest triangle with the point kept before and the mean of the next group. The
 size of such a triangle grows evenly in one direction, so only corners of a group's convex
-hull can have the largest. Hulls are made per day first: however many points a device has,
-few of them travel on.
+hull can have the largest. Every task first reduces the points it holds to such corners:
+however many points a device has, few of them travel on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hull(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+def hull(times: list[float], values: list[float]) -> list[int]:
     """Positions of the convex hull's corners among points with ascending times, points on its edges included."""
     kept = set()
     for sign in (1, -1):
@@ -31,7 +33,42 @@ def hull(times: np.ndarray, values: np.ndarray) -> np.ndarray:
                 side.pop()
             side.append(n)
         kept.update(side)
-    return np.array(sorted(kept), dtype=int)
+    return sorted(kept)
+
+
+CORNERS = "device_id string, group int, at bigint, value double, n bigint, at_sum double, value_sum double, from bigint"
+
+
+def corners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hulls of the parts of groups in each batch, with the parts' number, sums and first time."""
+    for batch in batches:
+        rows = batch.sort_values(["device_id", "group", "at"], ignore_index=True)
+        if rows.empty:
+            continue
+        at, value, group = rows["at"].to_numpy(), rows["value"].to_numpy(), rows.groupby(["device_id", "group"], sort=False).ngroup().to_numpy()
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        since = (at - at[starts][group]).astype(float)
+        parts = pd.DataFrame({"n": np.bincount(group), "at_sum": np.add.reduceat(since, starts), "value_sum": np.add.reduceat(value, starts), "from": at[starts]})
+        since, value = since.tolist(), value.tolist()
+        kept = [a + n for a, b in zip(starts, [*starts[1:], len(rows)]) for n in hull(since[a:b], value[a:b])]
+        yield pd.concat([rows.loc[kept].reset_index(drop=True), parts.loc[group[kept]].reset_index(drop=True)], axis=1)
+
+
+def largest_triangles(rows: pd.DataFrame) -> pd.DataFrame:
+    """The point that stays from each group of one device, in order; the first and last group are the ends."""
+    rows = rows.sort_values(["group", "at"])
+    start = rows["at"].iloc[0]
+    parts = rows.drop_duplicates(["group", "from"])
+    sums = parts.assign(at_sum=parts["at_sum"] + parts["n"] * (parts["from"] - start).astype(float)).groupby("group")[["n", "at_sum", "value_sum"]].sum()
+    mean_at, mean_value = (sums["at_sum"] / sums["n"]).to_numpy(), (sums["value_sum"] / sums["n"]).to_numpy()
+    at, value = (rows["at"] - start).to_numpy(float), rows["value"].to_numpy()
+    bounds = np.flatnonzero(np.diff(rows["group"], prepend=-2))
+    kept = [0]
+    for n in range(1, len(bounds) - 1):
+        some, last = slice(bounds[n], bounds[n + 1]), kept[-1]
+        area = np.abs((at[last] - mean_at[n + 1]) * (value[some] - value[last]) - (at[last] - at[some]) * (mean_value[n + 1] - value[last]))
+        kept.append(bounds[n] + int(area.argmax()))
+    return rows.iloc[kept][["device_id", "at", "value"]]
 
 
 def numbered(series: DataFrame) -> DataFrame:
@@ -60,35 +97,12 @@ def keep_shape(points: DataFrame, field: str, most: int = 50) -> DataFrame:
     group = F.when((F.col("n") > most) & F.col("place").between(1, inner), F.expr(f"({groups} * place + n - 3) div (n - 2) - 1"))
     series = series.withColumn("group", group.cast("int"))
 
-    def corners(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        total = {"n": len(rows), "at_sum": float((rows["at"] - rows["at"].iloc[0]).sum()), "value_sum": rows["value"].sum(), "from": rows["at"].iloc[0]}
-        return rows.iloc[hull((rows["at"] - rows["at"].iloc[0]).to_numpy(float), rows["value"].to_numpy())][["device_id", "group", "at", "value"]].assign(**total)
-
-    schema = "device_id string, group int, at bigint, value double, n bigint, at_sum double, value_sum double, from bigint"
-    hulls = series.where("group IS NOT NULL").groupBy("device_id", "group", "day").applyInPandas(corners, schema)
+    hulls = series.where("group IS NOT NULL").select("device_id", "group", "at", "value").mapInPandas(corners, CORNERS)
     ends = series.where((F.col("n") > most) & ((F.col("place") == 0) | (F.col("place") == F.col("n") - 1)))
     ends = ends.select("device_id", F.when(F.col("place") == 0, -1).otherwise(groups).alias("group"), "at", "value", F.lit(1).cast("bigint").alias("n"),
                        F.lit(0.0).alias("at_sum"), F.col("value").alias("value_sum"), F.col("at").alias("from"))
 
-    def largest(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["group", "at"])
-        start = rows["at"].iloc[0]
-        parts = [part for _, part in rows.groupby("group")]
-        kept = [(0.0, parts[0]["value"].iloc[0], start)]
-        for part, after in zip(parts[1:], parts[2:]):
-            days = after.drop_duplicates("from")
-            count = days["n"].sum()
-            mean_at = (days["at_sum"] + days["n"] * (days["from"] - start).astype(float)).sum() / count
-            mean_value = days["value_sum"].sum() / count
-            at, value = (part["at"] - start).to_numpy(float), part["value"].to_numpy()
-            last_at, last_value, _ = kept[-1]
-            area = np.abs((last_at - mean_at) * (value - last_value) - (last_at - at) * (mean_value - last_value))
-            best = int(area.argmax())
-            kept.append((at[best], value[best], part["at"].iloc[best]))
-        return pd.DataFrame({"device_id": rows["device_id"].iloc[0], "at": [k[2] for k in kept], "value": [k[1] for k in kept]})
-
-    chosen = hulls.unionByName(ends).groupBy("device_id").applyInPandas(largest, "device_id string, at bigint, value double")
+    chosen = hulls.unionByName(ends).groupBy("device_id").applyInPandas(largest_triangles, "device_id string, at bigint, value double")
     extremes = series.where(F.col("n") > most).groupBy("device_id").agg(
         F.min(F.struct(-F.col("value"), "at"))["at"].alias("high_at"), F.max("value").alias("high"),
         F.min(F.struct("value", "at"))["at"].alias("low_at"), F.min("value").alias("low"),
