@@ -7,13 +7,14 @@ document and place keeps it; shorter repeats stay.
 
 Hashing every run of words of every text would take many times the room of the
 texts. So short marker runs are picked first, by their hashes, such that every
-passage holds one and equal passages hold the same. Only around markers that
-occur twice are all runs of passage length compared.
+passage holds one and equal passages hold the same. A marker's surroundings are
+all runs of passage length around it. Where those of a marker that occurs twice
+are equal as a whole, they are one repeat. Only where they differ are the single
+runs compared, and then once for all places with the same surroundings.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,15 @@ from pointstream.llm.tables import id_key, id_value, stored, text_hash
 PASSAGE_WORDS = 20
 # Words of a marker; shorter ones are fewer, but occur twice by chance more often.
 MARKER_WORDS = 8
-UNIT = re.compile(r"[^\n]*?(?:[.!?](?=\s)|$)|[^\n]+", re.MULTILINE)
-WORD = re.compile(r"\S+")
+SPACES = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+SENTENCE_ENDS = np.array([ord(c) for c in ".!?"], np.uint32)
 # An odd number and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 DOCUMENT = ["id", "text_hash"]
-PIECE_SCHEMA = "id bigint, text_hash bigint, word int, to_word int, start int, end int, high bigint, low bigint"
+PIECE_SCHEMA = "id bigint, text_hash bigint, word int, to_word int, start int, end int, hash bigint, rest bigint, marked boolean"
+# What equal pieces have in common: for a marked one, the hashes of the marker and of its surroundings.
+CONTENT = ["hash", "rest", "marked"]
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -58,17 +61,18 @@ class WordHashes:
         return ((self.sums[last] - self.sums[first]) * self.back[first, None]).view(np.int64)
 
 
-def text_units(text: str) -> np.ndarray:
-    """Number of the first word and of the one after the last, start and end of every unit with a word in it.
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and which words end a sentence or line.
 
     Offsets are those of the text itself, in code points, with the end exclusive.
     """
-    units, word = [], 0
-    for found in UNIT.finditer(text):
-        if n := len(found[0].split()):
-            units.append((word, word + n, found.end() - len(found[0].lstrip()), found.end()))
-            word += n
-    return np.array(units, dtype=np.int64).reshape(-1, 4)
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    spaces = np.concatenate([[True], SPACES[np.minimum(points, len(SPACES) - 1)], [True]])
+    edges = np.flatnonzero(spaces[1:] != spaces[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    lines = np.searchsorted(np.flatnonzero(points == ord("\n")), starts)
+    closes = np.isin(points[ends - 1], SENTENCE_ENDS) | (np.append(lines[1:], -1) != lines)
+    return starts, ends, closes
 
 
 def markers(hashes: WordHashes, passage_words: int) -> np.ndarray:
@@ -82,64 +86,84 @@ def markers(hashes: WordHashes, passage_words: int) -> np.ndarray:
 
 
 def table_of(pieces: list[tuple]) -> pd.DataFrame:
-    """Rows of :data:`PIECE_SCHEMA` from (id, text hash, spans, hashes) of many texts."""
-    spans = np.concatenate([np.zeros((0, 6), np.int64), *(np.hstack([s, h]) for _, _, s, h in pieces)])
-    counts = [len(s) for _, _, s, _ in pieces]
+    """Rows of :data:`PIECE_SCHEMA` from (id, text hash, other columns) of many texts."""
+    columns = np.concatenate([np.zeros((0, 7), np.int64), *(p[2] for p in pieces)])
+    counts = [len(p[2]) for p in pieces]
     keys = {name: np.repeat(np.array([p[n] for p in pieces], np.int64), counts) for n, name in enumerate(DOCUMENT)}
-    return pd.DataFrame(keys | dict(zip(["word", "to_word", "start", "end", "high", "low"], spans.T)))
+    table = pd.DataFrame(keys | dict(zip(["word", "to_word", "start", "end", "hash", "rest", "marked"], columns.T)))
+    return table.astype({"marked": bool})
 
 
-def repeats(pieces: DataFrame, name: str) -> DataFrame:
-    """The pieces whose hash occurs at several places, with the ``first`` of these places."""
-    place = F.struct(*DOCUMENT, "word")
-    firsts = pieces.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    # Stored, so that the join stands alone and Spark can split the rows of a very common piece.
-    firsts = stored(firsts.select("high", "low", "first"), f"{name}-firsts")
-    return pieces.join(firsts, ["high", "low"]).withColumn("later", place > F.col("first")).drop("high", "low")
+def first_places(pieces: DataFrame, name: str) -> DataFrame:
+    """For each content of pieces, the ``first`` and ``last`` place that has it."""
+    place = F.struct(*DOCUMENT, "word", "to_word")
+    # Stored, so that joins with it stand alone and Spark can split the rows of a very common piece.
+    return stored(pieces.groupBy(*CONTENT).agg(F.min(place).alias("first"), F.max(place).alias("last")), name)
 
 
-def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def later_places(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """The pieces whose content has an earlier place, with the ``first`` one."""
+    several = places.where("first != last").drop("last")
+    return pieces.join(several, CONTENT).where(F.struct(*DOCUMENT, "word", "to_word") > F.col("first")).drop(*CONTENT)
+
+
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, unit_words: int | None = None) -> DataFrame:
     """Passages that an earlier document, or an earlier place of the same one, already has.
 
+    Neighbouring whole sentences and lines count from ``unit_words`` on, which is
+    ``passage_words`` unless given; 1 removes every later copy of any of them.
+
     ``docs`` has ``doc_id`` and ``text``; documents rank by ``doc_id``, NULL last. Returns
     one row per passage to remove: ``doc_id``, ``start`` and ``end`` in the original
-    text (code points, end exclusive), ``n_words``, ``first_doc_id``, the document
-    that keeps the passage's first words, and ``text_hash``, which tells texts
-    apart that share a ``doc_id`` or have none. Rows with the same ``doc_id`` and
+    text (code points, end exclusive), ``n_words``, ``first_doc_id``, a document
+    that has the passage's first words at an earlier place, and ``text_hash``, which
+    tells texts apart that share a ``doc_id`` or have none. Rows with the same ``doc_id`` and
     text are one document given several times. NULL, empty and blank texts have
     no passages.
     """
     texts = docs.select(id_key("doc_id").alias("id"), text_hash().alias("text_hash"), "text")
 
+    size = min(MARKER_WORDS, passage_words)
+
     def units_and_markers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces = []
             for i, key, text in batch.itertuples(index=False):
-                hashes, units = WordHashes(text), text_units(text)
-                pieces.append((i, key, units, hashes.runs(units[:, 0], units[:, 1])))
-                first = markers(hashes, passage_words)
-                last = first + min(MARKER_WORDS, passage_words)
-                # Markers have no offsets.
-                pieces.append((i, key, np.stack([first, last, first * 0 - 1, first * 0 - 1], axis=1), hashes.runs(first, last)))
+                hashes, (starts, ends, closes) = WordHashes(text), word_places(text)
+                last = np.flatnonzero(closes) + 1
+                first = np.append(0, last)[:-1]
+                marker = markers(hashes, passage_words)
+                around = np.maximum(marker + size - passage_words, 0), np.minimum(marker + passage_words, hashes.n)
+                contents = hashes.runs(first, last), np.stack([hashes.runs(marker, marker + size)[:, 0], hashes.runs(*around)[:, 1]], axis=1)
+                for marked, (a, b), content in zip((0, 1), ((first, last), around), contents):
+                    pieces.append((i, key, np.column_stack([a, b, starts[a], ends[b - 1], content, np.full(len(a), marked)])))
             yield table_of(pieces)
 
     def runs_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces = []
-            for i, key, text, marked in batch[[*DOCUMENT, "text", "marked"]].itertuples(index=False):
-                hashes, offsets = WordHashes(text), np.array([w.span() for w in WORD.finditer(text)])
-                first = np.unique(np.asarray(marked)[:, None] - np.arange(max(passage_words - MARKER_WORDS, 0) + 1))
-                first = first[(first >= 0) & (first + passage_words <= hashes.n)].astype(np.int64)
+            for i, key, text, froms, tos in batch[[*DOCUMENT, "text", "froms", "tos"]].itertuples(index=False):
+                hashes, (starts, ends, _) = WordHashes(text), word_places(text)
+                first = np.asarray(froms, np.int64)[:, None] + np.arange(passage_words - size + 1)
+                first = np.unique(first[first + passage_words <= np.asarray(tos)[:, None]])
                 last = first + passage_words
-                pieces.append((i, key, np.stack([first, last, offsets[first, 0], offsets[last - 1, 1]], axis=1), hashes.runs(first, last)))
+                pieces.append((i, key, np.column_stack([first, last, starts[first], ends[last - 1], hashes.runs(first, last), first * 0])))
             yield table_of(pieces)
 
     some = texts.where("text IS NOT NULL")
     pieces = stored(some.mapInPandas(units_and_markers, PIECE_SCHEMA), "text-pieces")
-    known = stored(repeats(pieces, "text-pieces"), "repeated-pieces")
-    marked = stored(known.where("start < 0").groupBy(*DOCUMENT).agg(F.collect_set("word").alias("marked")), "repeated-markers")
-    runs = stored(some.join(marked, DOCUMENT).mapInPandas(runs_around, PIECE_SCHEMA), "word-runs")
-    spans = known.where("start >= 0").unionByName(repeats(runs, "word-runs")).where("later")
+    # Most hashes occur once. Counting them moves little; only the others' pieces go on.
+    common = stored(pieces.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    known = stored(pieces.join(common, "hash", "left_semi").select(pieces.columns), "repeated-pieces")
+    places = first_places(known, "first-places")
+
+    # Markers with different surroundings: equal runs may reach over a part of them.
+    around = places.where("marked")
+    differing = around.join(around.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
+    spans = [F.collect_list(f"first.{word}").alias(name) for word, name in (("word", "froms"), ("to_word", "tos"))]
+    differing = stored(differing.groupBy(*(F.col(f"first.{c}").alias(c) for c in DOCUMENT)).agg(*spans), "differing-markers")
+    runs = stored(some.join(differing, DOCUMENT).mapInPandas(runs_around, PIECE_SCHEMA), "word-runs")
+    spans = later_places(known, places).unionByName(later_places(runs, first_places(runs, "first-runs")))
 
     # Spans that overlap or touch are one passage.
     ordered = Window.partitionBy(*DOCUMENT).orderBy("word", "to_word")
@@ -152,7 +176,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         (F.max("to_word") - F.min("word")).cast("bigint").alias("n_words"),
         F.min(F.struct("word", "first.id")).alias("keeper"),
     )
-    return found.where(F.col("n_words") >= passage_words).select(
+    return found.where(F.col("n_words") >= min(passage_words, unit_words or passage_words)).select(
         id_value("id").alias("doc_id"), "start", "end", "n_words", id_value("keeper.id").alias("first_doc_id"), "text_hash"
     )
 

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+import pytest
 
 from pointstream.llm.substring_dedup import cut_passages, repeated_passages
 
@@ -72,3 +75,42 @@ def test_repeated_rows_and_texts_without_an_id_have_whole_passages(documents):
     assert sorted((r.doc_id or 0, r.end - r.start, r.first_doc_id) for r in found.collect()) == [(i, len(passage), 1) for i in (0, 0, 5, 5)]
     cut = [r.text for r in cut_passages(docs, found).collect()]
     assert sorted(cut) == sorted([texts[0], *(t.replace(passage, "") for t in [*texts[1:], texts[1]])])
+
+
+def plain_passages(rows, passage_words, unit_words):
+    """(doc_id, start, end, words) by looking at every run of words and every sentence and line."""
+    first, later = {}, []
+    for i, text in sorted(rows):
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"\S+", text)]
+        closes = [n + 1 for n, (_, end, w) in enumerate(words) if w[-1] in ".!?" or n + 1 == len(words) or "\n" in text[end : words[n + 1][0]]]
+        pieces = {(n, n + passage_words) for n in range(len(words) - passage_words + 1)} | set(zip([0, *closes], closes))
+        for a, b in sorted(pieces):
+            content = tuple(w for _, _, w in words[a:b])
+            if first.setdefault(content, (i, a)) != (i, a):
+                later.append((i, a, b, words))
+    merged = []
+    for i, a, b, words in later:
+        if merged and merged[-1][0] == i and a <= merged[-1][2]:
+            merged[-1][2] = max(b, merged[-1][2])
+        else:
+            merged.append([i, a, b, words])
+    return sorted((i, words[a][0], words[b - 1][1], b - a) for i, a, b, words in merged if b - a >= unit_words)
+
+
+@pytest.mark.parametrize("unit_words", [20, 1])
+def test_equals_a_plain_search_of_all_runs(documents, unit_words):
+    rng = random.Random(23)
+    sources = [" ".join(sentences(rng, 25)).split(" ") for _ in range(4)]
+    rows = []
+    for n in range(120):
+        words = []
+        for _ in range(rng.randrange(1, 4)):
+            source, start = rng.choice(sources), rng.randrange(120)
+            words += source[start : start + rng.randrange(5, 80)]
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(["new", "End.", "Why?", "\u00c4u\U0001f600"])
+        rows.append((n, "".join(w + rng.choice([" ", " ", " ", " ", "  ", "\u3000", " \n"]) for w in words)))
+    found = repeated_passages(documents(rows), unit_words=unit_words).collect()
+    expected = plain_passages(rows, 20, unit_words)
+    assert len(expected) > 100
+    assert sorted((r.doc_id, r.start, r.end, r.n_words) for r in found) == expected
