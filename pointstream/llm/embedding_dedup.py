@@ -7,7 +7,7 @@ their centres exceeds both covering radii and the threshold together, and taken
 as a whole when even their farthest members are within the threshold. What is
 left is compared exactly, so no linked pair is lost and none is added.
 
-Every task sees two cells at a time and returns one row per linked vector: how many
+Every task sees two blocks of cells at a time and returns one row per linked vector: how many
 vectors it is linked to and one member of its group. Large groups of near copies
 are thus never written out as pairs.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from pointstream.llm.tables import id_key, id_value, stored
 
 COSINE = 0.95
 CELL_VECTORS = 4096
+# Vectors of a block of cells at most; a task holds two blocks.
+BLOCK_BYTES = 1 << 26
 # Rows compared at once; bounds a task's memory to a few hundred bytes per vector and row.
 ROWS_PER_STEP = 256
 # Pairs of small nodes compared at once.
@@ -206,35 +209,43 @@ def cover_trees(points: DataFrame, length: int, cell_vectors: int, cosine: float
     return stored(celled.groupBy("cell").applyInPandas(build, TREE_SCHEMA), "cover-trees")
 
 
-def near_cells(trees: DataFrame, cosine: float) -> DataFrame:
-    """``pair``, ``cell`` for both cells of every pair whose covering radii let a link exist."""
+def near_cells(trees: DataFrame, length: int, cosine: float, cell_vectors: int) -> DataFrame:
+    """Which cells a task needs to compare two blocks of cells: ``low``, ``high`` (the blocks), ``block``, ``cell``.
+
+    Only cells whose covering radii let a link exist meet. A cell is copied once per block that it
+    meets. Blocks grow with the number of cells, up to :data:`BLOCK_BYTES`, so that there are few.
+    """
     tops = trees.select("cell", "centre", "radius").orderBy("cell").toPandas()  # one row per cell_vectors vectors
     cells, radii = tops["cell"].to_numpy(), tops["radius"].to_numpy()
     centres = np.stack(tops["centre"].to_numpy())
+    size = min(math.isqrt(len(cells)), BLOCK_BYTES // (8 * length * cell_vectors))
+    blocks = np.arange(len(cells)) // max(1, size)
 
-    def pairs(batches):
+    def meetings(batches):
         for batch in batches:
-            found = []
-            for cell, centre, radius in zip(batch["cell"], batch["centre"], batch["radius"]):
-                near = (chord(centres @ centre) <= radii + radius + chord(cosine) + ROUNDING) & (cells >= cell)
-                found += [(f"{cell} {other}", side) for other in cells[near] for side in {cell, other}]
-            yield pd.DataFrame(found, columns=["pair", "cell"])
+            found = set()
+            for n, centre, radius in zip(np.searchsorted(cells, batch["cell"]), batch["centre"], batch["radius"]):
+                near = np.flatnonzero(chord(centres @ centre) <= radii + radius + chord(cosine) + ROUNDING)
+                found.update((min(blocks[n], other), max(blocks[n], other), blocks[n], cells[n]) for other in np.unique(blocks[near]))
+            yield pd.DataFrame(list(found), columns=["low", "high", "block", "cell"])
 
-    return trees.select("cell", "centre", "radius").mapInPandas(pairs, "pair string, cell string")
+    return trees.select("cell", "centre", "radius").mapInPandas(meetings, "low int, high int, block int, cell string")
 
 
 def vector_links(points: DataFrame, length: int, cosine: float, cell_vectors: int) -> DataFrame:
-    """``id``, ``links``, ``other`` rows, from each pair of cells that can hold a link."""
+    """``id``, ``links``, ``other`` rows, from each two blocks of cells that can hold a link."""
     trees = cover_trees(points, length, cell_vectors, cosine)
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        trees = [
-            CoverTree(r.ids, r.copies, np.frombuffer(r.vectors).reshape(-1, length), list(r.bounds), list(r.radii)) for r in rows.itertuples()
-        ]
-        return PairLinks(trees[0], trees[-1], cosine).rows()
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = (
+            [CoverTree(r.ids, r.copies, np.frombuffer(r.vectors).reshape(-1, length), list(r.bounds), list(r.radii)) for r in rows[rows["block"] == block].itertuples()]
+            for block in key
+        )
+        pairs = combinations_with_replacement(low, 2) if key[0] == key[1] else product(low, high)
+        return pd.concat([PairLinks(a, b, cosine).rows() for a, b in pairs] or [pd.DataFrame(columns=["id", "links", "other"])])
 
-    pairs = stored(near_cells(trees, cosine), "cell-pairs")
-    return pairs.join(trees, "cell").groupBy("pair").applyInPandas(compare, "id bigint, links bigint, other bigint")
+    meetings = stored(near_cells(trees, length, cosine, cell_vectors), "cell-meetings")
+    return meetings.join(trees, "cell").groupBy("low", "high").applyInPandas(compare, "id bigint, links bigint, other bigint")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE, cell_vectors: int = CELL_VECTORS) -> DataFrame:
