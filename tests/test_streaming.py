@@ -154,6 +154,27 @@ def test_live_jobs_equal_batch_when_read_as_one_batch(spark, data_dir):
     assert _rows(register, cols) == _rows(want, cols)
 
 
+def test_live_status_board_shows_the_latest_means_with_their_bands(spark, data_dir):
+    from pointstream.functions.bands import MOTION_LABELS, STATUS_STEPS
+    from pointstream.plans import stream_jobs
+
+    tables = f"{data_dir}/odd"
+    points = I.envelope_to_points(spark.read.schema(ENVELOPE).parquet(f"{tables}/sensor_messages.parquet"))
+    readings = points.select(F.col("time").cast("long").alias("second"), *STATUS_STEPS).collect()
+    expected = {}
+    for metric, (band, steps) in STATUS_STEPS.items():
+        present = [(r.second - r.second % 900, r[metric]) for r in readings if r[metric] is not None]
+        latest = max(bucket for bucket, _ in present)
+        values = [value for bucket, value in present if bucket == latest]
+        mean = sum(values) / len(values)
+        for least, name in steps:
+            band = name if mean >= least else band
+        expected[metric] = (latest, pytest.approx(mean), band, MOTION_LABELS.get(mean) if metric == "motion" else None)
+
+    board = stream_jobs.stream_status_board(spark, tables).withColumn("bucket", F.col("bucket").cast("long"))
+    assert {r.metric: (r.bucket, r.value, r.band, r.label) for r in board.collect()} == expected
+
+
 def test_counts_persist_across_restarts(spark, log, scratch):
     from pointstream.streaming.ingest import read_counts
 
