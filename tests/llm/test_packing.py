@@ -40,6 +40,28 @@ def test_best_fit_and_closing():
     assert sequences.n_open == 2
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 40), max_size=120), st.integers(1, 12))
+def test_places_equal_a_plain_search_for_the_tightest_sequence(lengths, most):
+    sequences, open_, made = OpenSequences(40, most), [], 0
+    for tokens in lengths:
+        fits = [s for s in open_ if s[0] >= tokens]
+        if fits:
+            tightest = min(free for free, _ in fits)
+            free, number = [s for s in fits if s[0] == tightest][-1]
+            open_.reverse()
+            open_.remove((free, number))
+            open_.reverse()
+        else:
+            free, number, made = 40, made, made + 1
+        assert sequences.place(tokens) == (number, 40 - free)
+        if free > tokens:
+            if len(open_) == most:
+                fullest = min(left for left, _ in open_)
+                del open_[max(n for n, (left, _) in enumerate(open_) if left == fullest)]
+            open_.append((free - tokens, number))
+
+
 def test_round_trip(documents, whole):
     rows = [(i, f"Document {i} says hello. " * (i % 40)) for i in range(200)]
     rows += [(500, "long text " * 9000), (501, None), (502, ""), (None, "no id"), (None, "no id"), (7, "again")]
