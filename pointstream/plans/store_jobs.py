@@ -19,6 +19,9 @@ from pointstream.sources.line_protocol import merge_lines, parse_lines
 from pointstream.sources.log import read_messages
 from pointstream.sources.versions import PointVersions
 
+# Stored bytes per task that compares versions; sorted in memory, writes take many times the room.
+BYTES_PER_COMPARING_TASK = 16 * 1024 * 1024
+
 
 def _points(spark: SparkSession, tables: str, points_path: str | None = None) -> DataFrame:
     configure_job(spark)
@@ -106,8 +109,11 @@ def point_store_versions(spark, tables, out: str | None = None):
     with shuffle_partitions_for(spark, P.table(tables, "sensor_points"), P.table(tables, "sensor_messages")):
         stored.start(history)
         stored.add_portions(log_points(spark, tables), utc_date("arrival_time"))
-    up_to = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # one row per version
-    return stored.changes().select(
+    with shuffle_partitions_for(spark, f"{stored.root}/layers", bytes_each=BYTES_PER_COMPARING_TASK):
+        changes = stored.changes()
+        changes = spark.createDataFrame(changes.collect(), changes.schema)  # one row per version
+    up_to = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
         "version", F.col("write").try_cast("date").alias("landed"), F.sum("added").over(up_to).alias("points"), "added", "changed"
     )
 

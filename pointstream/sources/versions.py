@@ -166,9 +166,12 @@ class PointVersions:
         """
         numbers = [(write, number) for number, write in self.versions().items()]
         numbers = self.spark.createDataFrame(numbers, "write string, version bigint")
-        writes = self._read(self.parts()).join(numbers, "write").withColumn("logged", F.col("arrival_time").isNotNull())
+        # Broadcast, since one write, such as the history, can hold most of the points.
+        writes = self._read(self.parts()).join(F.broadcast(numbers), "write").withColumn("logged", F.col("arrival_time").isNotNull())
+        # Moved and sorted once, as stored: the keys lead both the groups and the window below.
+        writes = writes.repartition(*SERIES_KEY)
         present = [newest_value(field, WRITE_ORDER, with_order=True).alias(field) for field in FIELDS]
-        touched = writes.groupBy(*SERIES_KEY, "write", "version").agg(*present)
+        touched = writes.groupBy(*SERIES_KEY, "version", "write").agg(*present)
         in_order = Window.partitionBy(*SERIES_KEY).orderBy("version")
         so_far = touched.withColumns({field: F.max(field).over(in_order)["_v"] for field in FIELDS})
         fields = F.struct(*FIELDS)

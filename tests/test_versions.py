@@ -84,6 +84,15 @@ def test_an_unfinished_version_is_not_seen(spark, history, scratch):
     assert list(store.versions()) == [0, 1] and store.points().where("device_id = 'new'").count() == 1
 
 
+def test_comparing_versions_does_not_gather_a_write_in_one_task(spark, history, logged, scratch):
+    store = PointVersions(spark, f"{scratch}/store")
+    store.start(history)
+    store.add(logged)
+    plan = store.changes()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert plan.count("hashpartitioning(measurement") == 1
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_changes_of_daily_portions(spark, data_dir, folder, scratch):
     tables, root = f"{data_dir}/{folder}", f"{scratch}/store"
