@@ -25,11 +25,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Tags and fields may come in any order; ones that points do not have, and fields of text
     or truth values, are ignored.
     """
-    part = lambda n: F.regexp_extract("line", LINE, n)
-    is_point = F.col("line").rlike(LINE)
-    split = lines.select("line", is_point.alias("is_point"), part(1).alias("name"), part(2).alias("tags"), F.regexp_replace(part(3), QUOTED, "").alias("values"), part(4).alias("nanos"))
+    # Matching the pattern is the costly part, so one match finds all parts. A line holds no line break, which can part them.
+    found = F.split(F.regexp_replace("line", LINE, "\n$1\n$2\n$3\n$4\n"), "\n")
+    part = lambda n: F.get("found", F.lit(n))
+    values = F.when(part(3).contains('"'), F.regexp_replace(part(3), QUOTED, "")).otherwise(part(3))
+    split = lines.select("line", found.alias("found"))
+    split = split.select("line", part(1).isNotNull().alias("is_point"), part(1).alias("name"), part(2).alias("tags"), values.alias("values"), part(4).alias("nanos"))
     tags = [unescaped(F.regexp_extract("tags", rf",{tag}=({TEXT}*+)", 1)).alias(tag) for tag in TAGS]
-    value = lambda field: F.regexp_extract("values", rf"(?:^|,){field}=([^,i]+)", 1)
+    number = lambda field: F.regexp_extract("values", rf"(?:^|,){field}=([^,i]+)", 1)
+    value = lambda field: F.when(F.col("values").contains(f"{field}="), number(field))
     fields = [value(f).try_cast("int" if f in INT_FIELDS else "double").alias(f) for f in FIELDS]
     micros = F.floor(F.col("nanos").try_cast("decimal(30,0)") / 1000).cast("bigint")
     return split.select("line", "is_point", unescaped(F.col("name")).alias("measurement"), F.timestamp_micros(micros).alias("time"), *tags, *fields)

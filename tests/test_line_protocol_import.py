@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pointstream.plans import store_jobs
+from pointstream.sources.line_protocol import merge_lines, parse_lines
 
 # Made-up export lines: fields on lines of their own, tags in any order, escapes, and lines without a point.
 LINES = r"""# DML
@@ -28,3 +29,11 @@ def test_lines_of_a_series_and_time_form_one_point(spark, scratch):
     assert new.time.microsecond == 123456 and new.date == dt.date(2025, 11, 3)
     rejected = {r.value for r in spark.read.text(f"{scratch}/points-rejected").collect()}
     assert rejected == {"# DML", "", "CREATE DATABASE iot", "iot_data,device_id=e,location=hall co2=,light=2 1000"}
+
+
+def test_a_line_is_matched_once_to_keep_it_and_once_to_split_it(spark):
+    lines = spark.createDataFrame([(line,) for line in LINES.split("\n")], "line string")
+    points = merge_lines(parse_lines(lines).where("is_point"))
+    assert points.count() == 2
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count(r"(-?\d+)$") <= 2
