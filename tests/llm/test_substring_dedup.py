@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from pointstream.llm.substring_dedup import cut_passages, repeated_passages
+from pointstream.session import run_dir
 
 
 def sentences(rng, n):
@@ -114,3 +116,22 @@ def test_equals_a_plain_search_of_all_runs(documents, unit_words):
     expected = plain_passages(rows, 20, unit_words)
     assert len(expected) > 100
     assert sorted((r.doc_id, r.start, r.end, r.n_words) for r in found) == expected
+
+
+def test_texts_without_repeats_store_nothing(spark, documents):
+    rng = random.Random(5)
+    docs = documents([(n, " ".join(f"w{rng.randrange(10**12)}" for _ in range(200)) + ".") for n in range(50)])
+    folder = Path(run_dir(spark, "any").removeprefix("file:")).parent
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    tables, setting = set(folder.glob("*")), spark.conf.get(key, "false")
+    assert repeated_passages(docs).count() == 0
+    new = set(folder.glob("*")) - tables
+    assert new and sum(spark.read.parquet(str(path)).count() for path in new) == 0
+    assert spark.conf.get(key) == setting
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_copies_are_found_however_the_rows_are_spread(documents, parts):
+    text = " ".join(sentences(random.Random(8), 6))
+    found = repeated_passages(documents([(n, text) for n in range(7)]).repartition(parts)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.first_doc_id) for r in found) == [(n, 0, len(text), 0) for n in range(1, 7)]
