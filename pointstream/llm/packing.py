@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import os
+import string
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import pairwise
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,58 +30,92 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TEXT_BYTES_PER_TASK = 12_000_000
 # Open sequences of a task. Each costs a few bytes, whatever its length.
 OPEN_SEQUENCES = 16_384
-# Chunks whose ids a worker remembers before it forgets those not seen lately.
-CACHED_CHUNKS = 300_000
-# Documents whose tokens are handed over at once; bounds a worker's memory.
-DOCUMENTS_PER_STEP = 256
-
-
-def without_mark(chunk: str) -> str:
-    """The chunk without a full stop or comma after its last letter."""
-    return chunk[:-1] if chunk.endswith((".", ",")) and chunk[-2:-1].isalpha() else chunk
+# Words whose ids a worker remembers before it forgets those not seen lately.
+CACHED_WORDS = 400_000
+# New words tokenised as one text; the tokenizer holds far more than the ids of each token.
+WORDS_PER_CALL = 4096
+# Characters whose tokens are handed over at once; bounds a worker's memory.
+CHARACTERS_PER_STEP = 2_000_000
+
+
+def rows_in_turn(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of the named rows one after the other; ``lengths`` cuts ``values`` into rows."""
+    ends, taken = np.cumsum(lengths, dtype=np.int32), lengths[rows]
+    places = np.repeat(ends[rows] - np.cumsum(taken, dtype=np.int32), taken)
+    places += np.arange(len(places), dtype=np.int32)
+    return values[places]
+
+
+def words_and_marks(chunks: pa.StringArray) -> pa.StringArray:
+    """Two strings for each chunk: a word of letters and the marks after it, or the whole chunk and nothing."""
+    words = pc.utf8_rtrim(chunks, string.punctuation)
+    # A letter whose normal form ends in an accent of its own stays with the marks, as the accent joins them.
+    apart = pc.and_not(pc.utf8_is_alpha(pc.utf8_normalize(words, "NFC")), pc.ends_with(words, "İ"))
+    words = pc.if_else(apart, words, chunks)
+    word_bytes, all_bytes = pc.binary_length(words).to_numpy(), pc.binary_length(chunks).to_numpy()
+    lengths = np.stack([word_bytes, all_bytes - word_bytes], axis=1).ravel()
+    cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(cuts), chunks.buffers()[2])
 
 
 class ChunkTokenizer:
-    """Token ids of whole texts, with the ids of repeated chunks remembered.
+    """Token ids of whole texts, with the ids of repeated words remembered.
 
     For a tokenizer whose tokens never hold white space, nor letters beside
-    punctuation, a text's ids are those of its space-separated chunks in a row,
-    so most chunks are tokenised once per worker.
+    punctuation, a text's ids are those of its words and marks in a row, so
+    most words are tokenised once per worker.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Ids by chunk, as bytes: those met lately, and those before them.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known, self.older = {}, self.known
-        if missing := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
-            self._learn(missing)
-        ids_of = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, chunks)), "<u4") for chunks in split]
-
-    def _learn(self, missing: set[str]) -> None:
-        known, older = self.known, self.older
-        marked, new = [], set()
-        for chunk in missing:
-            if ids := older.get(chunk):
-                known[chunk] = ids
-            elif (word := without_mark(chunk)) is chunk:
-                new.add(chunk)
-            else:
-                marked.append((chunk, word, chunk[-1]))
-                new.update(part for part in (word, chunk[-1]) if part not in known)
-        new = list(new)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, [array("I", f.ids).tobytes() for f in found]))
-        known.update([(chunk, known[word] + known[mark]) for chunk, word, mark in marked])
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        chunks = split.values.dictionary_encode()
+        parts = words_and_marks(chunks.dictionary).dictionary_encode()
+        found = self._ids(parts.dictionary.to_pylist())
+        lengths, rows = np.fromiter(map(len, found), np.int32, len(found)) // 4, parts.indices.to_numpy()
+        ids = rows_in_turn(np.frombuffer(b"".join(found), "<u4"), lengths, rows)
+        lengths, rows = lengths[rows].reshape(-1, 2).sum(axis=1, dtype=np.int32), chunks.indices.to_numpy()
+        ids = rows_in_turn(ids, lengths, rows)
+        ends = np.concatenate([[0], np.cumsum(lengths[rows])])[split.offsets.to_numpy()].tolist()
+        return [ids[start:end] for start, end in pairwise(ends)]
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of different words and marks."""
+        known = self.known
+        new = [part for part in parts if part not in known]
+        words = [part for part in new if normalize("NFC", part.lower()).isalpha()]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            known.update(zip(some, self._word_ids(some)))
+        others = [part for part in new if part not in known]
+        known.update(zip(others, self._each(others)))
+        found = [known[part] for part in parts]
+        if len(known) > CACHED_WORDS:
+            self.known = {"": b"", **dict(zip(parts, found))}
+        return found
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words, tokenised as one text and cut after each token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # a word was split after all, or the tokenizer marks no ends
+            return self._each(words)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise([0, *(4 * ends).tolist()])]
+
+    def _each(self, parts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
 
 
 @lru_cache(maxsize=1)
@@ -102,9 +139,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         encoder = chunk_tokenizer(tokenizer)
         names = [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
-            for first in range(0, len(batch), DOCUMENTS_PER_STEP):
-                rows, some = [], batch.iloc[first : first + DOCUMENTS_PER_STEP]
-                for doc_id, ids in zip(some["doc_id"].astype("Int64"), encoder.encode([t or "" for t in some["text"]])):
+            batch["text"] = batch["text"].fillna("")
+            for _, some in batch.groupby(batch["text"].str.len().cumsum() // CHARACTERS_PER_STEP):
+                rows = []
+                for doc_id, ids in zip(some["doc_id"].astype("Int64"), encoder.encode(some["text"].tolist())):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                     for n, start in enumerate(range(0, len(ids), length)):
                         part = ids[start : start + length]

@@ -32,6 +32,33 @@ def test_special_token_strings(whole, chunked):
     assert chunked.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_tokenised_as_one_text(whole):
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    chunked = ChunkTokenizer(default_tokenizer())
+    chunked.tokenizer = Counting()
+    text = "Many different words, each new: they make no calls of their own. Größe élan Σίσυφος!"
+    assert chunked.encode([text, "", text])[2].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert chunked.tokenizer.texts <= 5  # the words together, and four marks
+
+
+def test_words_that_normalising_splits(whole, chunked):
+    text = "some İstanbul words İİ, and more"
+    assert chunked.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_long_tables_are_tokenised_in_steps(documents, monkeypatch):
+    rows = [(i, f"step {i} " * i) for i in range(60)]
+    expected = sorted(map(tuple, pack_documents(documents(rows), default_tokenizer(), 64, with_ids=False).collect()))
+    monkeypatch.setattr("pointstream.llm.packing.CHARACTERS_PER_STEP", 100)
+    assert sorted(map(tuple, pack_documents(documents(rows), default_tokenizer(), 64, with_ids=False).collect())) == expected
+
+
 def test_best_fit_and_closing():
     sequences = OpenSequences(10, most=2)
     assert [sequences.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]
