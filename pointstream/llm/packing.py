@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.llm.tables import stored
+from pointstream.session import small_python_batches
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -231,7 +232,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKEN
     if not with_ids:
         return best_fit(pieces, tasks, length)
     # Places depend on lengths alone, so the ids stay where they are until each piece has its place.
-    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    with small_python_batches(docs.sparkSession):
+        pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
     places = best_fit(pieces.drop("ids", "start"), tasks, length).select("key", "sequence_id", "offset")
     return pieces.join(stored(places, "piece-places"), "key").drop("key")
 

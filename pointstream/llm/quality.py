@@ -8,9 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.session import small_python_batches
+
 # A model has 2**20 weights (4 MB), whatever the corpus holds.
 BITS = 20
 # Labelled rows a model is fitted on at most: those with the smallest hash of their id.
@@ -72,10 +75,9 @@ def probability(margin: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
 
 
-def sparse_row(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sparse_row(at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features with their counts over the root of the text's total, and a constant one."""
-    at, counts = np.unique(features, return_counts=True)
-    return np.append(at, 1 << BITS), np.append(counts / np.sqrt(max(1, len(features))), 1.0)
+    return np.append(at, 1 << BITS), np.append(counts.astype(float) / np.sqrt(max(1, counts.sum())), 1.0)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarray:
@@ -96,19 +98,26 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            found = [sparse_row(feature_numbers(text, hashes)) for text in batch["text"]]
-            yield batch[["place", "quality"]].assign(at=[a for a, _ in found], counts=[v for _, v in found])
+            found = [np.unique(feature_numbers(text, hashes), return_counts=True) for text in batch["text"]]
+            yield batch[["place", "quality"]].assign(at=[a for a, _ in found], counts=[n for _, n in found])
 
-    def train(group: pd.DataFrame) -> pd.DataFrame:
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        examples = []
+        for batch in batches:
+            for place, label, at, counts in zip(batch["place"], batch["quality"], batch["at"], batch["counts"]):
+                # Most counts fit into a byte. Copies let go of the batch.
+                smallest = np.min_scalar_type(counts.max(initial=0))
+                examples.append((place, label, np.array(at, np.int32), np.array(counts, smallest)))
+        examples.sort(key=lambda example: example[0])
         model = FtrlRegression()
-        group = group.sort_values("place", kind="stable")
         for _ in range(EPOCHS):
-            for at, values, label in zip(group["at"], group["counts"], group["quality"]):
-                model.update(np.asarray(at), np.asarray(values), label)
-        return pd.DataFrame({"weights": [model.weights().astype("<f4").tobytes()]})
+            for _, label, at, counts in examples:
+                model.update(*sparse_row(at, counts), label)
+        yield pd.DataFrame({"weights": [model.weights().astype("<f4").tobytes()]})
 
-    examples = rows.mapInPandas(features, "place bigint, quality int, at array<int>, counts array<double>")
-    fitted = examples.withColumn("model", F.lit("quality")).groupBy("model").applyInPandas(train, "weights binary").first()
+    examples = rows.mapInPandas(features, "place bigint, quality int, at array<int>, counts array<int>")
+    with small_python_batches(docs.sparkSession):
+        fitted = examples.withColumn("model", F.lit("quality")).groupBy("model").applyInPandas(train, "weights binary").first()
     return np.frombuffer(fitted.weights, "<f4") if fitted else np.zeros((1 << BITS) + 1, "<f4")
 
 
@@ -120,12 +129,12 @@ def quality_score(weights: np.ndarray):
     """
     shared = weights.tobytes()
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         w, hashes = np.frombuffer(shared, "<f4").astype(float), WordHashes()
         for texts in batches:
-            found = (feature_numbers(t, hashes) for t in texts)
-            yield pd.Series([probability(w[-1] + w[at].sum() / np.sqrt(max(1, len(at)))) for at in found], dtype=float)
+            found = (feature_numbers(t.as_py(), hashes) for t in texts)
+            yield pa.array([probability(w[-1] + w[at].sum() / np.sqrt(max(1, len(at)))) for at in found], pa.float64())
 
     return score
 
